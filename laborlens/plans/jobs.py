@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import views
+from laborlens.operators import dashboards, measures, profiling, views
 from laborlens.session import ensure_utc
-from laborlens.sources.tables import read_table
+from laborlens.sources.tables import read_table, read_tables
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,6 +20,11 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    ensure_utc(spark)
+    return read_tables(spark, folder)
+
+
 # Analytical views ---------------------------------------------------------
 
 def role_growth(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +69,138 @@ def skill_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_skill_per_role(spark: SparkSession, folder: str) -> DataFrame:
     return views.top_skill_per_role(_t(spark, folder, "job_postings"))
+
+
+# Measures -----------------------------------------------------------------
+
+def sliced_salary_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.sliced_salary_measures(_t(spark, folder, "salary_records"))
+
+
+def distinct_entity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.distinct_entity_counts(_t(spark, folder, "job_postings"), _t(spark, folder, "city_listings"))
+
+
+def yoy_posting_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.yoy_posting_growth(_t(spark, folder, "salary_records"))
+
+
+def yoy_salary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.yoy_salary_growth(_t(spark, folder, "salary_records"))
+
+
+def avg_salary_by_experience(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.avg_salary_by_experience(_t(spark, folder, "salary_records"))
+
+
+def mart_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.mart_measures(views.build_views(_tables(spark, folder)))
+
+
+def ai_impact_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.ai_impact_measures(_t(spark, folder, "ai_job_market"), _t(spark, folder, "ai_task_impact"))
+
+
+def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return measures.kpi_cards(_t(spark, folder, "salary_records"), _t(spark, folder, "job_postings"),
+                              _t(spark, folder, "ai_job_market"), _t(spark, folder, "ai_task_impact"))
+
+
+# Dashboard datasets -------------------------------------------------------
+
+def experience_counts_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.experience_counts_by_year(_t(spark, folder, "salary_records"))
+
+
+def remote_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.remote_trends(_t(spark, folder, "salary_records"))
+
+
+def salary_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.salary_trends(_t(spark, folder, "salary_records"))
+
+
+def country_salary(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.country_salary(_t(spark, folder, "salary_records"))
+
+
+def experience_salary(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.experience_salary(_t(spark, folder, "salary_records"))
+
+
+def skill_demand_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.skill_demand_by_category(_t(spark, folder, "job_postings"))
+
+
+def locations_in_quartile(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.locations_in_quartile(views.salary_by_location(_t(spark, folder, "salary_records")))
+
+
+def top_hiring_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.top_hiring_companies(views.top_analyst_companies(_t(spark, folder, "job_postings")))
+
+
+def company_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.company_scorecard(_t(spark, folder, "job_postings"))
+
+
+def ai_skill_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.ai_skill_demand(_t(spark, folder, "ai_job_market"))
+
+
+def ai_workload_by_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.ai_workload_by_domain(_t(spark, folder, "ai_task_impact"))
+
+
+def growth_projection_by_industry(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.growth_projection_by_industry(_t(spark, folder, "ai_job_market"))
+
+
+# Profiling and correlation ------------------------------------------------
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.column_profile(_t(spark, folder, "salary_records"))
+
+
+def missing_share(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.missing_share(_t(spark, folder, "job_postings"))
+
+
+def salary_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.histogram(_t(spark, folder, "salary_records"), "salary_in_usd", bins=50)
+
+
+def salary_density(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.density_curve(_t(spark, folder, "salary_records"), "salary_in_usd", grid=200, bins=50)
+
+
+def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.box_stats(_t(spark, folder, "salary_records"), "salary_in_usd", "experience_level")
+
+
+def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.top_categories(_t(spark, folder, "salary_records"), "job_title", n=10)
+
+
+def yearly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.yearly_trends(_t(spark, folder, "salary_records"))
+
+
+def experience_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.experience_mix(_t(spark, folder, "salary_records"))
+
+
+def encode_features(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.encode_features(_t(spark, folder, "salary_records"))
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.correlation_matrix(profiling.encode_features(_t(spark, folder, "salary_records")))
+
+
+def salary_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.salary_drivers(correlation_matrix(spark, folder))
+
+
+def rating_salary_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.rating_salary_fit(_t(spark, folder, "job_postings"))
