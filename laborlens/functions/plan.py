@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lookups and dictionaries at or below this many rows are broadcast; larger ones
@@ -26,3 +26,14 @@ def scalars(df: DataFrame, *aggs) -> tuple:
     """
     row = df.agg(*aggs).first()
     return tuple(row) if row is not None else tuple(None for _ in aggs)
+
+
+def numbered_top(df: DataFrame, order: list, n: int, name: str = "position") -> DataFrame:
+    """The first ``n`` rows of ``df`` under ``order``, numbered 1..n in column ``name``.
+
+    ``orderBy().limit()`` plans as a distributed top-k (each task keeps its own
+    best ``n`` before one merge), so at most ``n`` rows reach the single-task
+    numbering window, however large ``df`` is.
+    """
+    top = df.orderBy(*order).limit(n)
+    return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))

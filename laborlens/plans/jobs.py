@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import dashboards, measures, profiling, views
+from laborlens.operators import dashboards, measures, profiling, skills, text, views
 from laborlens.session import ensure_utc
 from laborlens.sources.tables import read_table, read_tables
 
@@ -204,3 +204,42 @@ def salary_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_salary_fit(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.rating_salary_fit(_t(spark, folder, "job_postings"))
+
+
+# Text and skills ----------------------------------------------------------
+
+def skill_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.skill_dictionary(_t(spark, folder, "skill_terms"))
+
+
+def extract_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.extract_skills(_t(spark, folder, "job_postings"),
+                                 skills.skill_dictionary(_t(spark, folder, "skill_terms")))
+
+
+def explode_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.explode_skills(_t(spark, folder, "job_postings"))
+
+
+def skill_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.skill_frequency(_t(spark, folder, "job_postings"))
+
+
+def skilled_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.skilled_postings(_t(spark, folder, "job_postings"))
+
+
+def skill_growth_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.skill_growth_by_year(_t(spark, folder, "job_postings"))
+
+
+def top_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return text.top_terms(_t(spark, folder, "job_postings"))
+
+
+def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    return text.tfidf_vectors(_t(spark, folder, "job_postings"))
+
+
+def job_search(spark: SparkSession, folder: str) -> DataFrame:
+    return text.job_search(_t(spark, folder, "job_postings"))
