@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import dashboards, measures, profiling, skills, text, views
+from laborlens.operators import dashboards, forecast, measures, profiling, skills, summaries, text, views
 from laborlens.session import ensure_utc
 from laborlens.sources.tables import read_table, read_tables
 
@@ -243,3 +243,35 @@ def tfidf_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_search(spark: SparkSession, folder: str) -> DataFrame:
     return text.job_search(_t(spark, folder, "job_postings"))
+
+
+# Forecasts ----------------------------------------------------------------
+
+def linear_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.linear_forecast(_t(spark, folder, "salary_records"))
+
+
+def quadratic_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.quadratic_forecast(_t(spark, folder, "salary_records"))
+
+
+def forecast_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.forecast_by_level(_t(spark, folder, "salary_records"))
+
+
+def naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.naive_forecast(_t(spark, folder, "salary_records"))
+
+
+def smoothing_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.smoothing_forecast(_t(spark, folder, "salary_records"))
+
+
+# Summaries ----------------------------------------------------------------
+
+def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.executive_summary(_t(spark, folder, "salary_records"))
+
+
+def skill_demand_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return summaries.skill_demand_summary(_t(spark, folder, "job_postings"))
