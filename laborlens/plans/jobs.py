@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import dashboards, forecast, measures, profiling, skills, summaries, text, views
+from laborlens.operators import clustering, dashboards, forecast, measures, profiling, skills, summaries, text, views
 from laborlens.session import ensure_utc
 from laborlens.sources.tables import read_table, read_tables
 
@@ -275,3 +275,38 @@ def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def skill_demand_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.skill_demand_summary(_t(spark, folder, "job_postings"))
+
+
+# Skill clustering ---------------------------------------------------------
+
+def skill_incidence(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.skill_incidence(_t(spark, folder, "job_postings"))
+
+
+def skill_cooccurrence_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.skill_cooccurrence_matrix(skill_incidence(spark, folder))
+
+
+def skill_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    incidence = skill_incidence(spark, folder)
+    return clustering.skill_profiles(incidence, clustering.skill_cooccurrence_matrix(incidence))
+
+
+def standardize_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.standardize_profiles(skill_profiles(spark, folder))
+
+
+def silhouette_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.silhouette_scan(standardize_profiles(spark, folder))
+
+
+def skill_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.skill_clusters(standardize_profiles(spark, folder))
+
+
+def skill_projection(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.skill_projection(standardize_profiles(spark, folder))
+
+
+def cluster_members(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.cluster_members(skill_clusters(spark, folder))
