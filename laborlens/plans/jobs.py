@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import clustering, dashboards, forecast, measures, profiling, skills, summaries, text, views
+from laborlens.operators import clustering, dashboards, forecast, matching, measures, profiling, skills, summaries, text, views
 from laborlens.session import ensure_utc
 from laborlens.sources.tables import read_table, read_tables
 
@@ -310,3 +310,49 @@ def skill_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_members(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.cluster_members(skill_clusters(spark, folder))
+
+
+# Matching and career guidance ---------------------------------------------
+
+def _dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.skill_dictionary(_t(spark, folder, "skill_terms"))
+
+
+def skill_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.skill_overlap(_t(spark, folder, "candidate_resumes"), _t(spark, folder, "job_postings"),
+                                  _dictionary(spark, folder))
+
+
+def text_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.text_similarity(_t(spark, folder, "candidate_resumes"), _t(spark, folder, "job_postings"))
+
+
+def match_resumes(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.match_resumes(_t(spark, folder, "candidate_resumes"), _t(spark, folder, "job_postings"),
+                                  _dictionary(spark, folder))
+
+
+def best_match(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.best_match(match_resumes(spark, folder))
+
+
+def role_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.role_profiles(_t(spark, folder, "job_postings"))
+
+
+def role_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.role_similarity(role_profiles(spark, folder))
+
+
+def career_paths(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.career_paths(_t(spark, folder, "candidate_resumes"), role_profiles(spark, folder),
+                                 _dictionary(spark, folder))
+
+
+def skill_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.skill_gap(_t(spark, folder, "candidate_resumes"), _t(spark, folder, "job_postings"),
+                              _dictionary(spark, folder))
+
+
+def priority_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return matching.priority_gaps(skill_gap(spark, folder))
