@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import clustering, dashboards, forecast, matching, measures, profiling, skills, summaries, text, views
-from laborlens.session import ensure_utc
+from laborlens.operators import clustering, dashboards, forecast, matching, trends, measures, profiling, skills, summaries, text, views
+from laborlens.session import ensure_utc, shared_dir
+from laborlens.sources import marts, tables
 from laborlens.sources.tables import read_table, read_tables
 
 
@@ -356,3 +357,57 @@ def skill_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def priority_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return matching.priority_gaps(skill_gap(spark, folder))
+
+
+# Listing trends and approximate statistics ---------------------------------
+
+def monthly_new_postings(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.monthly_new_postings(_t(spark, folder, "city_listings"))
+
+
+def company_hiring_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.company_hiring_growth(_t(spark, folder, "city_listings"))
+
+
+def jobs_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.jobs_by_state(_t(spark, folder, "city_listings"))
+
+
+def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.approx_salary_quantiles(_t(spark, folder, "salary_records"))
+
+
+def approx_distinct_companies(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.approx_distinct_companies(_t(spark, folder, "city_listings"))
+
+
+# Tables, SQL and published marts --------------------------------------------
+
+_OWN_TABLES = ("salary_records", "job_postings", "city_listings", "job_skill_links", "skill_codes",
+               "skill_terms", "ai_job_market", "ai_task_impact", "candidate_resumes", "scraped_postings")
+_VIEW_TABLES = ("salary_records", "job_postings", "city_listings", "job_skill_links", "skill_codes")
+
+# A sample ad-hoc question over the views: the best-paid listed skills, with the
+# posting category for which each is the most frequent skill, if any.
+DEFAULT_VIEW_SQL = """
+SELECT s.skill, s.job_count, s.avg_salary_k, s.salary_rank, t.title_category AS top_skill_of
+FROM salary_by_skill s LEFT JOIN top_skill_per_role t ON t.skill = s.skill
+ORDER BY s.salary_rank, s.skill
+"""
+
+
+def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return tables.table_inventory(tables.read_tables(spark, folder, _OWN_TABLES))
+
+
+def sql_over_views(spark: SparkSession, folder: str, query: str = DEFAULT_VIEW_SQL) -> DataFrame:
+    ensure_utc(spark)
+    inputs = tables.read_tables(spark, folder, _VIEW_TABLES)
+    return tables.sql_over_views(spark, inputs, views.build_views(inputs), query)
+
+
+def publish_dashboard_marts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    ensure_utc(spark)
+    inputs = tables.read_tables(spark, folder, _VIEW_TABLES)
+    return marts.publish_marts(spark, views.build_views(inputs), path or shared_dir(spark, "dashboard_marts"))

@@ -49,3 +49,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A stable folder for ``purpose`` under the shared checkpoint folder; reruns
+    reuse it (and overwrite what they write there)."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        work_dir(spark, purpose)
+        base = spark.sparkContext.getCheckpointDir()
+    return f"{base.rstrip('/')}/{purpose}"

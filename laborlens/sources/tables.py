@@ -55,3 +55,33 @@ def load_csv_extract(spark: SparkSession, path: str, schema: T.StructType) -> Da
     if isinstance(schema[last].dataType, T.StringType):
         df = df.withColumn(last, F.regexp_replace(F.col(last), "\r$", ""))
     return df
+
+
+def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, n_rows, n_columns) for each named table.
+
+    Each count is a plain ``count``, which the Parquet reader answers from
+    file footers without decoding any column.
+    """
+    parts = [df.agg(F.count(F.lit(1)).alias("n_rows"))
+             .select(F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns"))
+             for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def register_views(spark: SparkSession, tables: dict[str, DataFrame], views: dict[str, DataFrame]) -> None:
+    """Register tables and views as temporary views under their names, replacing
+    earlier definitions. Registration is lazy: nothing runs until a query does."""
+    for name, df in {**tables, **views}.items():
+        df.createOrReplaceTempView(name)
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], views: dict[str, DataFrame],
+                   query: str) -> DataFrame:
+    """Answer ad-hoc SQL over the registered tables and views; Catalyst inlines the
+    views, so filters and column pruning still reach the table scans."""
+    register_views(spark, tables, views)
+    return spark.sql(query)
