@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import clustering, dashboards, forecast, matching, trends, measures, profiling, skills, summaries, text, views
-from laborlens.session import ensure_utc, shared_dir
+from laborlens.operators import clustering, dashboards, forecast, matching, salaries, trends, measures, profiling, skills, summaries, text, views
+from laborlens.session import ensure_utc, shared_dir, work_dir
+from laborlens.streaming import feed
 from laborlens.sources import marts, tables
 from laborlens.sources.tables import read_table, read_tables
 
@@ -411,3 +412,48 @@ def publish_dashboard_marts(spark: SparkSession, folder: str, path: str | None =
     ensure_utc(spark)
     inputs = tables.read_tables(spark, folder, _VIEW_TABLES)
     return marts.publish_marts(spark, views.build_views(inputs), path or shared_dir(spark, "dashboard_marts"))
+
+
+# Feed ingestion, salary upserts and live counts ------------------------------
+
+def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Store ``df`` at ``path`` (replacing earlier content) and return the stored table."""
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    quarantine = feed.feed_quarantine(_t(spark, folder, "scraped_postings"))
+    base = shared_dir(spark, "feed")
+    stored = _write_and_read(spark, quarantine, f"{base}/quarantine")
+    _write_and_read(spark, feed.quarantine_counts(stored), f"{base}/quarantine_counts")
+    return stored
+
+
+def ingest_scraped_postings(spark: SparkSession, folder: str) -> DataFrame:
+    postings = feed.latest_postings(_t(spark, folder, "scraped_postings"))
+    return _write_and_read(spark, postings, f"{shared_dir(spark, 'feed')}/postings")
+
+
+def upsert_salary_records(spark: SparkSession, folder: str) -> DataFrame:
+    current = salaries.upsert_salary_records(None, _t(spark, folder, "salary_records"))
+    return _write_and_read(spark, current, f"{shared_dir(spark, 'salaries')}/current")
+
+
+def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    ensure_utc(spark)
+    return feed.read_feed_stream(spark, folder, file_glob="scraped_postings.parquet")
+
+
+def stream_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_dir(spark, "stream_feed_counts")
+    feed.run_to_sink(feed.feed_window_counts(_feed_stream(spark, folder)), f"{run}/sink", f"{run}/checkpoint",
+                     "feed_counts")
+    return feed.read_sink(spark, f"{run}/sink", ["window_start", "source"], feed.WINDOW_COUNTS_SCHEMA)
+
+
+def stream_skill_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    run = work_dir(spark, "stream_skill_mentions")
+    feed.run_to_sink(feed.skill_day_counts(_feed_stream(spark, folder)), f"{run}/sink", f"{run}/checkpoint",
+                     "skill_mentions")
+    return feed.read_sink(spark, f"{run}/sink", ["day", "skill"], feed.SKILL_COUNTS_SCHEMA)
