@@ -7,16 +7,15 @@ which has no hot key) and paired within each posting. Everything after works on
 the skill-by-skill co-occurrence table, whose size is bounded by the square of
 the skill vocabulary, not by the number of postings.
 
-k-means and PCA use MLlib. Silhouettes need plain Euclidean distances, which
-MLlib's evaluator does not offer (it uses squared distances), so they come from
-a skill-by-skill distance table joined to each candidate partition.
+k-means runs every (k, start) pair at once as DataFrame iterations (many tiny
+separate fits would be dominated by per-job overhead); PCA uses MLlib.
+Silhouettes need plain Euclidean distances, which MLlib's evaluator does not
+offer (it uses squared distances), so they come from a skill-by-skill distance
+table joined to each candidate partition.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -116,37 +115,82 @@ def silhouettes(distances: DataFrame, assignment: DataFrame) -> DataFrame:
     return scored.select("k", F.col("s1").alias("skill"), s.alias("s"))
 
 
-def _fit(vectors: DataFrame, k: int, seed: int):
-    model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features").fit(vectors)
-    sizes = model.summary.clusterSizes
-    if len(sizes) < k or min(sizes) == 0:
-        return None
-    return model.summary.trainingCost, seed, model
+def _sq_dist(a, b):
+    return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
+
+
+def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int,
+                  max_iter: int = 300) -> dict[tuple[int, int], tuple[float, dict[str, int]]]:
+    """Lloyd's k-means for every (k, start) at once, as DataFrame jobs.
+
+    Start ``r`` of ``k`` seeds its centres with the first ``k`` skills in the
+    order of a hash of (seed + r, skill). Each iteration broadcasts the centres of
+    all starts (bounded by starts x k x features, not by the data), assigns every
+    skill vector to its nearest centre per start in one array expression, and
+    averages the members of each cluster with a grouped aggregate. Iteration
+    stops when no assignment changes; a cluster that loses every member keeps
+    its centre. Returns {(k, seed): (inertia, {skill: cluster})}.
+    """
+    spark = vectors.sparkSession
+    pts = vectors.select("skill", "values")
+    runs = [(i, k, seed + r) for i, (k, r) in enumerate((k, r) for k in ks for r in range(restarts))]
+    runs_df = F.broadcast(spark.createDataFrame(runs, "run int, k int, seed int"))
+    order = Window.partitionBy("run").orderBy(F.xxhash64("seed", "skill"), "skill")
+    init = (pts.join(runs_df, how="cross").withColumn("_o", F.row_number().over(order))
+            .where(F.col("_o") <= F.col("k")).select("run", (F.col("_o") - 1).alias("cluster"), "values"))
+    centers = {(r["run"], r["cluster"]): list(r["values"]) for r in init.collect()}
+    assigned: dict[tuple[int, str], int] = {}
+    cost: dict[int, float] = {}
+    for _ in range(max_iter):
+        rows = [(run, c, vals) for (run, c), vals in sorted(centers.items())]
+        cdf = (spark.createDataFrame(rows, "run int, cluster int, values array<double>")
+               .groupBy("run").agg(F.collect_list(F.struct("cluster", "values")).alias("centers")))
+        nearest = F.array_min(F.transform("centers", lambda c: F.struct(
+            _sq_dist(F.col("values"), c["values"]).alias("d"), c["cluster"].alias("cluster"))))
+        step = (pts.join(F.broadcast(cdf), how="cross")
+                .select("run", "skill", "values", nearest.alias("_n"))
+                .select("run", "skill", "values", F.col("_n.d").alias("d"), F.col("_n.cluster").alias("cluster"))
+                .cache())
+        now = {(r["run"], r["skill"]): (r["cluster"], r["d"]) for r in step.select("run", "skill", "cluster", "d").collect()}
+        changed = any(assigned.get(key) != c for key, (c, _) in now.items())
+        assigned = {key: c for key, (c, _) in now.items()}
+        cost = {}
+        for (run, _), (_, d) in now.items():
+            cost[run] = cost.get(run, 0.0) + d
+        means = (step.select("run", "cluster", F.posexplode("values").alias("pos", "v"))
+                 .groupBy("run", "cluster", "pos").agg(F.avg("v").alias("v"))
+                 .groupBy("run", "cluster").agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("p"))
+                 .select("run", "cluster", F.col("p.v").alias("values")).collect())
+        step.unpersist()
+        if not changed:
+            break
+        for r in means:
+            centers[(r["run"], r["cluster"])] = list(r["values"])
+    out = {}
+    for run, k, s in runs:
+        members = {skill: c for (r, skill), c in assigned.items() if r == run}
+        out[(k, s)] = (cost[run], members)
+    return out
 
 
 def _scan(features: DataFrame, restarts: int = 10, seed: int = 42, max_k: int = 7):
-    """Fit k-means for each candidate k, keep the best of ``restarts`` starts, and
-    score every kept partition. Returns (vectors, distances, scores, assignment)."""
+    """Run k-means for each candidate k, keep the lowest-inertia start among those
+    with k non-empty clusters, and score every kept partition by its silhouette.
+    Returns (vectors, scores, assignment, inertia)."""
+    spark = features.sparkSession
     vectors = skill_vectors(features).cache()
     (n,) = scalars(vectors, F.count(F.lit(1)))
     if n < 4:
         raise ValueError(f"silhouette scan needs at least 4 skills, got {n}")
     ks = list(range(2, min(max_k, n - 2) + 1))
-    tasks = [(k, seed + i) for k in ks for i in range(restarts)]
-    # Each fit is a few small Spark jobs over |S| vectors; submit them concurrently.
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        fits = list(pool.map(lambda t: (t[0], _fit(vectors, *t)), tasks))
-    best = {}
-    for k, fit in fits:
-        if fit is not None and (k not in best or fit[:2] < best[k][:2]):
-            best[k] = fit
-    parts = [best[k][2].transform(vectors).select(F.lit(k).alias("k"), "skill",
-                                                  F.col("prediction").alias("cluster"))
-             for k in sorted(best)]
-    assignment = parts[0]
-    for p in parts[1:]:
-        assignment = assignment.unionByName(p)
-    assignment = assignment.cache()
+    best: dict[int, tuple[float, int, dict[str, int]]] = {}
+    for (k, s), (inertia, members) in kmeans_starts(vectors, ks, restarts, seed).items():
+        if len(set(members.values())) < k:
+            continue
+        if k not in best or (inertia, s) < best[k][:2]:
+            best[k] = (inertia, s, members)
+    rows = [(k, skill, c) for k, (_, _, members) in sorted(best.items()) for skill, c in members.items()]
+    assignment = spark.createDataFrame(rows, "k int, skill string, cluster int").cache()
     distances = _distances(vectors).cache()
     per_skill = silhouettes(distances, assignment)
     scores = per_skill.groupBy("k").agg(F.avg("s").alias("silhouette"))
