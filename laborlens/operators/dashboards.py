@@ -5,9 +5,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laborlens.functions.plan import numbered_top
+
 from laborlens.operators.views import salary_by_skill
 
 
@@ -58,10 +60,8 @@ def locations_in_quartile(by_location: DataFrame, quartiles: Sequence[int] = (1,
 
 def top_hiring_companies(analyst_companies: DataFrame, n: int = 20) -> DataFrame:
     """First ``n`` companies by analyst postings, ties by name, numbered 1..n."""
-    w = Window.orderBy(F.desc("analyst_job_count"), F.asc("company_clean"))
-    return (analyst_companies.withColumn("position", F.row_number().over(w))
-            .where(F.col("position") <= n)
-            .select("position", "company_clean", "analyst_job_count", "company_rank"))
+    top = numbered_top(analyst_companies, [F.desc("analyst_job_count"), F.asc("company_clean")], n)
+    return top.select("position", "company_clean", "analyst_job_count", "company_rank")
 
 
 def company_scorecard(postings: DataFrame) -> DataFrame:

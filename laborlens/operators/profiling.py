@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.columns import LEVEL_CODES, LEVEL_RANKS, SIZE_RANKS, encode, pct
-from laborlens.functions.plan import scalars
+from laborlens.functions.plan import numbered_top, scalars
 
 CORRELATION_FEATURES = ("salary_in_usd", "work_year", "remote_ratio", "experience_rank",
                         "company_size_rank", "is_remote")
@@ -115,9 +115,7 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
 def top_categories(df: DataFrame, column: str, n: int = 10) -> DataFrame:
     """The ``n`` most frequent non-NULL values, ties by value, numbered 1..n."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("count"))
-    w = Window.orderBy(F.desc("count"), F.asc(column))
-    return (counts.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
-            .select("position", column, "count"))
+    return numbered_top(counts, [F.desc("count"), F.asc(column)], n).select("position", column, "count")
 
 
 def yearly_trends(salaries: DataFrame) -> DataFrame:
