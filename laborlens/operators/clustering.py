@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -127,9 +128,9 @@ def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int,
     order of a hash of (seed + r, skill). Each iteration broadcasts the centres of
     all starts (bounded by starts x k x features, not by the data), assigns every
     skill vector to its nearest centre per start in one array expression, and
-    averages the members of each cluster with a grouped aggregate. Iteration
-    stops when no assignment changes; a cluster that loses every member keeps
-    its centre. Returns {(k, seed): (inertia, {skill: cluster})}.
+    averages the members of each cluster with a grouped aggregate, all in one
+    job per iteration. Iteration stops when no centre moves (so no assignment
+    changes); a cluster that loses every member keeps its centre. Returns {(k, seed): (inertia, {skill: cluster})}.
     """
     spark = vectors.sparkSession
     pts = vectors.select("skill", "values")
@@ -139,37 +140,39 @@ def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int,
     init = (pts.join(runs_df, how="cross").withColumn("_o", F.row_number().over(order))
             .where(F.col("_o") <= F.col("k")).select("run", (F.col("_o") - 1).alias("cluster"), "values"))
     centers = {(r["run"], r["cluster"]): list(r["values"]) for r in init.collect()}
-    assigned: dict[tuple[int, str], int] = {}
-    cost: dict[int, float] = {}
-    for _ in range(max_iter):
-        rows = [(run, c, vals) for (run, c), vals in sorted(centers.items())]
+
+    def assign(current):
+        rows = [(run, c, vals) for (run, c), vals in sorted(current.items())]
         cdf = (spark.createDataFrame(rows, "run int, cluster int, values array<double>")
                .groupBy("run").agg(F.collect_list(F.struct("cluster", "values")).alias("centers")))
         nearest = F.array_min(F.transform("centers", lambda c: F.struct(
             _sq_dist(F.col("values"), c["values"]).alias("d"), c["cluster"].alias("cluster"))))
-        step = (pts.join(F.broadcast(cdf), how="cross")
+        return (pts.join(F.broadcast(cdf), how="cross")
                 .select("run", "skill", "values", nearest.alias("_n"))
-                .select("run", "skill", "values", F.col("_n.d").alias("d"), F.col("_n.cluster").alias("cluster"))
-                .cache())
-        now = {(r["run"], r["skill"]): (r["cluster"], r["d"]) for r in step.select("run", "skill", "cluster", "d").collect()}
-        changed = any(assigned.get(key) != c for key, (c, _) in now.items())
-        assigned = {key: c for key, (c, _) in now.items()}
+                .select("run", "skill", "values", F.col("_n.d").alias("d"), F.col("_n.cluster").alias("cluster")))
+
+    cost: dict[int, float] = {}
+    for _ in range(max_iter):
+        # One job per iteration: assignment and the new means of every start.
+        means = (assign(centers)
+                 .groupBy("run", "cluster")
+                 .agg(Summarizer.mean(array_to_vector("values")).alias("m"), F.sum("d").alias("d"))
+                 .select("run", "cluster", vector_to_array("m").alias("m"), "d").collect())
         cost = {}
-        for (run, _), (_, d) in now.items():
-            cost[run] = cost.get(run, 0.0) + d
-        means = (step.select("run", "cluster", F.posexplode("values").alias("pos", "v"))
-                 .groupBy("run", "cluster", "pos").agg(F.avg("v").alias("v"))
-                 .groupBy("run", "cluster").agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("p"))
-                 .select("run", "cluster", F.col("p.v").alias("values")).collect())
-        step.unpersist()
-        if not changed:
-            break
+        moved = False
         for r in means:
-            centers[(r["run"], r["cluster"])] = list(r["values"])
-    out = {}
-    for run, k, s in runs:
-        members = {skill: c for (r, skill), c in assigned.items() if r == run}
-        out[(k, s)] = (cost[run], members)
+            cost[r["run"]] = cost.get(r["run"], 0.0) + r["d"]
+            key, new = (r["run"], r["cluster"]), list(r["m"])
+            if centers[key] != new:
+                moved = True
+            centers[key] = new
+        if not moved:
+            break
+    final = assign(centers).select("run", "skill", "cluster").collect()
+    out = {(k, s): (cost[run], {}) for run, k, s in runs}
+    by_run = {run: (k, s) for run, k, s in runs}
+    for r in final:
+        out[by_run[r["run"]]][1][r["skill"]] = r["cluster"]
     return out
 
 
