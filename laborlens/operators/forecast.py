@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborlens.functions.columns import LEVEL_CODES
+from laborlens.functions.columns import LEVEL_CODES, skill_items
 
 _OUT = ["work_year", "actual", "predicted", "is_forecast"]
 
@@ -68,6 +68,22 @@ def _linear_from_means(means: DataFrame, by: list[str], horizon: int) -> DataFra
             .select(*by, *_OUT, "r2"))
 
 
+def skill_demand_forecast(postings: DataFrame, horizon: int = 2, min_years: int = 2) -> DataFrame:
+    """Straight-line forecast of yearly mentions of each listed tool skill.
+
+    Mentions are skill-list items per UTC posting year (repeats counted, as in
+    the skill lists); a skill needs mentions in ``min_years`` years. Output per
+    skill and year: actual mentions, fitted or projected mentions, R squared.
+    Counting is one grouped aggregate on (skill, year), reduced map-side.
+    """
+    counts = (postings.select(F.explode(skill_items("extracted_skills")).alias("skill"),
+                              F.year("posted_at").alias("work_year"))
+              .groupBy("skill", "work_year").agg(F.count(F.lit(1)).cast("double").alias("actual")))
+    enough = (counts.groupBy("skill").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") >= min_years).select("skill"))
+    return _linear_from_means(counts.join(enough, "skill", "left_semi"), ["skill"], horizon)
+
+
 def forecast_by_level(salaries: DataFrame, horizon: int = 2) -> DataFrame:
     """The straight-line forecast for each of EN, MI, SE, EX with means in at least 2 years."""
     means = yearly_means(_level_series(salaries), ["experience_level"])

@@ -265,6 +265,10 @@ def naive_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.naive_forecast(_t(spark, folder, "salary_records"))
 
 
+def skill_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.skill_demand_forecast(_t(spark, folder, "job_postings"))
+
+
 def smoothing_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.smoothing_forecast(_t(spark, folder, "salary_records"))
 
