@@ -99,3 +99,34 @@ def test_smoothing_matches_brute_force(spark):
         assert rows[2026]["predicted"] == pytest.approx(level + trend)
         assert rows[2027]["predicted"] == pytest.approx(level + 2 * trend)
     assert not [r for r in out if r["series"] == "SE"]
+
+
+def test_smoothing_matches_brute_force_on_table(spark, sf001):
+    import os
+
+    import duckdb
+
+    from laborlens.plans import jobs
+
+    path = os.path.join(sf001, "salary_records.parquet")
+    con = duckdb.connect()
+    series = {"ALL": con.execute(f"SELECT work_year, avg(salary_in_usd) FROM read_parquet('{path}') "
+                                 f"WHERE salary_in_usd IS NOT NULL GROUP BY 1 ORDER BY 1").fetchall()}
+    for level in ("EN", "MI", "SE", "EX"):
+        series[level] = con.execute(f"SELECT work_year, avg(salary_in_usd) FROM read_parquet('{path}') "
+                                    f"WHERE salary_in_usd IS NOT NULL AND experience_level = '{level}' "
+                                    f"GROUP BY 1 ORDER BY 1").fetchall()
+    out = jobs.smoothing_forecast(spark, sf001).collect()
+    for name, pts in series.items():
+        rows = {r["work_year"]: r for r in out if r["series"] == name}
+        if len(pts) < 2:
+            assert not rows
+            continue
+        sse, a, c, preds, level, trend = _holt([float(m) for _, m in pts])
+        assert {(r["alpha"], r["beta"]) for r in rows.values()} == {(a, c)}
+        for (year, mean), p in zip(pts, preds):
+            assert rows[year]["actual"] == pytest.approx(mean, rel=1e-12)
+            assert rows[year]["predicted"] == (None if p is None else pytest.approx(p, rel=1e-9))
+        last = pts[-1][0]
+        assert rows[last + 1]["predicted"] == pytest.approx(level + trend, rel=1e-9)
+        assert rows[last + 2]["predicted"] == pytest.approx(level + 2 * trend, rel=1e-9)
