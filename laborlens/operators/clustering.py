@@ -121,7 +121,7 @@ def _sq_dist(a, b):
 
 
 def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int,
-                  max_iter: int = 300) -> dict[tuple[int, int], tuple[float, dict[str, int]]]:
+                  max_iter: int = 300) -> tuple[list[tuple[int, int, int, float, int]], DataFrame]:
     """Lloyd's k-means for every (k, start) at once, as DataFrame jobs.
 
     Start ``r`` of ``k`` seeds its centres with the first ``k`` skills in the
@@ -130,7 +130,12 @@ def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int,
     skill vector to its nearest centre per start in one array expression, and
     averages the members of each cluster with a grouped aggregate, all in one
     job per iteration. Iteration stops when no centre moves (so no assignment
-    changes); a cluster that loses every member keeps its centre. Returns {(k, seed): (inertia, {skill: cluster})}.
+    changes); a cluster that loses every member keeps its centre.
+
+    Only centres and per-cluster costs reach the driver. Returns ``(runs,
+    assignment)``: ``runs`` lists ``(run, k, seed, inertia, non_empty_clusters)``
+    per start, and ``assignment`` is the lazy (run, skill, cluster) table under
+    the final centres.
     """
     spark = vectors.sparkSession
     pts = vectors.select("skill", "values")
@@ -152,28 +157,26 @@ def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int,
                 .select("run", "skill", "values", F.col("_n.d").alias("d"), F.col("_n.cluster").alias("cluster")))
 
     cost: dict[int, float] = {}
+    used: dict[int, int] = {}
     for _ in range(max_iter):
         # One job per iteration: assignment and the new means of every start.
         means = (assign(centers)
                  .groupBy("run", "cluster")
                  .agg(Summarizer.mean(array_to_vector("values")).alias("m"), F.sum("d").alias("d"))
                  .select("run", "cluster", vector_to_array("m").alias("m"), "d").collect())
-        cost = {}
+        cost, used = {}, {}
         moved = False
         for r in means:
             cost[r["run"]] = cost.get(r["run"], 0.0) + r["d"]
+            used[r["run"]] = used.get(r["run"], 0) + 1
             key, new = (r["run"], r["cluster"]), list(r["m"])
             if centers[key] != new:
                 moved = True
             centers[key] = new
         if not moved:
             break
-    final = assign(centers).select("run", "skill", "cluster").collect()
-    out = {(k, s): (cost[run], {}) for run, k, s in runs}
-    by_run = {run: (k, s) for run, k, s in runs}
-    for r in final:
-        out[by_run[r["run"]]][1][r["skill"]] = r["cluster"]
-    return out
+    summary = [(run, k, s, cost[run], used[run]) for run, k, s in runs]
+    return summary, assign(centers).select("run", "skill", "cluster")
 
 
 def _scan(features: DataFrame, restarts: int = 10, seed: int = 42, max_k: int = 7):
@@ -186,14 +189,16 @@ def _scan(features: DataFrame, restarts: int = 10, seed: int = 42, max_k: int =
     if n < 4:
         raise ValueError(f"silhouette scan needs at least 4 skills, got {n}")
     ks = list(range(2, min(max_k, n - 2) + 1))
-    best: dict[int, tuple[float, int, dict[str, int]]] = {}
-    for (k, s), (inertia, members) in kmeans_starts(vectors, ks, restarts, seed).items():
-        if len(set(members.values())) < k:
+    summary, by_run = kmeans_starts(vectors, ks, restarts, seed)
+    best: dict[int, tuple[float, int, int]] = {}
+    for run, k, s, inertia, non_empty in summary:
+        if non_empty < k:
             continue
         if k not in best or (inertia, s) < best[k][:2]:
-            best[k] = (inertia, s, members)
-    rows = [(k, skill, c) for k, (_, _, members) in sorted(best.items()) for skill, c in members.items()]
-    assignment = spark.createDataFrame(rows, "k int, skill string, cluster int").cache()
+            best[k] = (inertia, s, run)
+    kept = F.broadcast(spark.createDataFrame([(run, k) for k, (_, _, run) in sorted(best.items())],
+                                             "run int, k int"))
+    assignment = by_run.join(kept, "run").select("k", "skill", "cluster").cache()
     distances = _distances(vectors).cache()
     per_skill = silhouettes(distances, assignment)
     scores = per_skill.groupBy("k").agg(F.avg("s").alias("silhouette"))
