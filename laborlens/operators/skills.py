@@ -80,6 +80,31 @@ def extract_skills(docs: DataFrame, dictionary: DataFrame, key: str = "job_id",
             .agg(F.array_sort(F.collect_set("skill")).alias("skills")))
 
 
+def mentioning(docs: DataFrame, dictionary: DataFrame, key: str = "job_id",
+               text: str = "description") -> DataFrame:
+    """(key): the distinct keys of texts in which at least one dictionary term
+    occurs, under the same rule as ``extract_skills``.
+
+    Only candidate (text, term) pairs are formed, by an inner equi-join of each
+    text's distinct runs with the terms' first runs, so texts that name no term
+    produce no row at all before the final distinct.
+    """
+    terms = _term_keys(dictionary)
+    keyed = broadcast_bounded(terms.where(F.col("first_run") != ""))
+    low = F.lower(F.coalesce(F.col(text), F.lit("")))
+    runs = docs.select(F.col(key), low.alias("_low"),
+                       F.explode(F.array_distinct(F.regexp_extract_all(low, F.lit(_RUN), 0))).alias("run"))
+    hits = (runs.join(keyed, runs["run"] == keyed["first_run"])
+            .where(F.col("single") | F.regexp_like(F.col("_low"), F.col("pattern"))).select(key))
+    unkeyed = terms.where(F.col("first_run") == "")
+    if unkeyed.limit(1).count() > 0:
+        extra = (docs.select(F.col(key), low.alias("_low"))
+                 .join(broadcast_bounded(unkeyed), F.regexp_like(F.col("_low"), F.col("pattern")))
+                 .select(key))
+        hits = hits.unionByName(extra)
+    return hits.distinct()
+
+
 def explode_skills(postings: DataFrame) -> DataFrame:
     """One row per posting and listed skill; items trimmed, empty ones dropped, repeats kept."""
     return postings.select("job_id", F.explode(skill_items("extracted_skills")).alias("skill"))

@@ -12,8 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborlens.functions.columns import growth_pct, utc_month
+from laborlens.functions.columns import growth_pct, skill_items, utc_month
 from laborlens.functions.plan import scalars
+from laborlens.operators.skills import mentioning
+
+# Canonical tool skills that make a posting an AI posting.
+AI_SKILLS = ("Computer Vision", "Deep Learning", "Machine Learning", "Nlp")
 
 
 def monthly_new_postings(listings: DataFrame, ts: str = "posted_at") -> DataFrame:
@@ -60,6 +64,60 @@ def jobs_by_state(listings: DataFrame) -> DataFrame:
     return counts.withColumn("state_share", F.col("job_count") / total)
 
 
+def ai_job_share(postings: DataFrame, dictionary: DataFrame, ai_skills: tuple[str, ...] = AI_SKILLS) -> DataFrame:
+    """(month, state, postings, ai_postings, ai_share_pct) per UTC calendar month of
+    ``posted_at`` and trimmed state (NULL state kept as its own group).
+
+    A posting is an AI posting when its skill list names one of ``ai_skills`` or
+    its description contains a dictionary term of one of them. The description
+    check is a join against the AI part of the dictionary that only yields the
+    postings that match; the flag is then a left join on the unique job id, and
+    the counts combine partially in every map task, so a state holding most
+    postings is reduced before its shuffle.
+    """
+    ai = list(ai_skills)
+    in_text = mentioning(postings, dictionary.where(F.col("skill").isin(ai))).select(
+        "job_id", F.lit(True).alias("_in_text"))
+    listed = F.coalesce(F.exists(skill_items("extracted_skills"), lambda x: x.isin(ai)), F.lit(False))
+    rows = (postings.where(F.col("posted_at").isNotNull())
+            .select("job_id", utc_month("posted_at").alias("month"), F.trim("state").alias("state"),
+                    listed.alias("_listed"))
+            .join(in_text, "job_id", "left"))
+    is_ai = F.col("_listed") | F.coalesce(F.col("_in_text"), F.lit(False))
+    counts = (rows.groupBy("month", "state")
+              .agg(F.count(F.lit(1)).alias("postings"), F.count_if(is_ai).alias("ai_postings")))
+    return counts.select("month", "state", "postings", "ai_postings",
+                         (F.lit(100.0) * F.col("ai_postings") / F.col("postings")).alias("ai_share_pct"))
+
+
+def regional_hiring_index(listings: DataFrame, ts: str = "posted_at") -> DataFrame:
+    """(state, month, listings, base_listings, hiring_index) for every calendar month
+    from the state's first month with a listing to the table's last month.
+
+    ``hiring_index`` is 100 times the month's listings over the listings of the
+    state's first month (the base), so every state starts at 100 and months
+    without listings read 0. Listings without a state or a posting time are left
+    out. Counts are grouped per (state, month) with map-side partial
+    aggregation; the month spine and the per-state base are built from those
+    aggregated rows only.
+    """
+    state = F.trim("state")
+    counts = (listings.where(F.col(ts).isNotNull() & F.col("state").isNotNull())
+              .groupBy(state.alias("state"), utc_month(ts).alias("month"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    (last,) = scalars(counts, F.max("month"))
+    last_c = F.lit(last) if last is not None else F.lit(None).cast("date")
+    bases = counts.groupBy("state").agg(F.min("month").alias("_first"),
+                                         F.min_by("n", "month").alias("base_listings"))
+    spine = bases.select("state", "base_listings",
+                         F.explode(F.sequence("_first", last_c, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    filled = spine.join(counts, ["state", "month"], "left")
+    listings_c = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    return filled.select("state", "month", listings_c.alias("listings"),
+                         F.col("base_listings").cast("bigint").alias("base_listings"),
+                         (F.lit(100.0) * listings_c / F.col("base_listings")).alias("hiring_index"))
+
+
 def approx_salary_quantiles(salaries: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """(company_location, n, p25, p50, p75): exact count and approximate quartiles
     of non-NULL salaries per location (rank error at most n / accuracy)."""

@@ -378,6 +378,15 @@ def jobs_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return trends.jobs_by_state(_t(spark, folder, "city_listings"))
 
 
+def ai_job_share(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.ai_job_share(_t(spark, folder, "job_postings"),
+                               skills.skill_dictionary(_t(spark, folder, "skill_terms")))
+
+
+def regional_hiring_index(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.regional_hiring_index(_t(spark, folder, "city_listings"))
+
+
 def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return trends.approx_salary_quantiles(_t(spark, folder, "salary_records"))
 
