@@ -37,11 +37,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
     It lives under the cluster's shared checkpoint folder
     (``spark.checkpoint.dir``, or the context's checkpoint dir). Only when the
-    session names none, as in local tests, is one created under the system
-    temporary folder and registered with the context.
+    session names none and runs in local mode, as in tests, is one created
+    under the system temporary folder and registered with the context; on a
+    cluster a missing setting is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor shares; "
+                               "tables and stream checkpoints are written there")
         base = tempfile.mkdtemp(prefix="laborlens-")
         spark.sparkContext.setCheckpointDir(base)
     base = base.rstrip("/")
