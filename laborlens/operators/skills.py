@@ -129,6 +129,40 @@ def skilled_postings(postings: DataFrame) -> DataFrame:
                     "extracted_skills", "avg_salary_k", "experience_level"))
 
 
+def _skill_shares(postings: DataFrame, key, name: str, total_name: str) -> DataFrame:
+    """(name, skill, postings, total_name, share_pct): per value of ``key``, the
+    postings listing each skill (a repeated item counts once) against all
+    postings with that value, skill list or not.
+
+    Both counts are grouped aggregates that combine inside every map task, so a
+    skill or key value held by most postings is reduced before its shuffle; the
+    join that brings them together is between aggregated rows.
+    """
+    rows = postings.select(key.alias(name), F.array_distinct(skill_items("extracted_skills")).alias("_s"))
+    totals = rows.groupBy(F.col(name).alias("_k")).agg(F.count(F.lit(1)).alias(total_name))
+    per = (rows.select(name, F.explode("_s").alias("skill"))
+           .groupBy(name, "skill").agg(F.count(F.lit(1)).alias("postings")))
+    # NULL is a key value of its own here, so the keys are matched null-safely.
+    return (per.join(totals, per[name].eqNullSafe(totals["_k"]))
+            .select(name, "skill", "postings", total_name,
+                    (F.lit(100.0) * F.col("postings") / F.col(total_name)).alias("share_pct")))
+
+
+def skill_demand_trend(postings: DataFrame) -> DataFrame:
+    """(month, skill, postings, month_postings, share_pct): per UTC calendar month
+    of ``posted_at``, how many postings list each skill and their share of the
+    month's postings. Postings without a posting time are left out."""
+    dated = postings.where(F.col("posted_at").isNotNull())
+    return _skill_shares(dated, F.trunc(F.to_date("posted_at"), "month"), "month", "month_postings")
+
+
+def skill_heatmap(postings: DataFrame) -> DataFrame:
+    """(state, skill, postings, state_postings, share_pct): per trimmed state (NULL
+    kept as its own row), how many postings list each skill and their share of
+    the state's postings."""
+    return _skill_shares(postings, F.trim("state"), "state", "state_postings")
+
+
 def skill_growth_by_year(postings: DataFrame, min_total: int = 10) -> DataFrame:
     """Growth of each listed skill between the first and last posting year, ranked.
 

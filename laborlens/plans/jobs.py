@@ -235,6 +235,14 @@ def skill_growth_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return skills.skill_growth_by_year(_t(spark, folder, "job_postings"))
 
 
+def skill_demand_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.skill_demand_trend(_t(spark, folder, "job_postings"))
+
+
+def skill_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.skill_heatmap(_t(spark, folder, "job_postings"))
+
+
 def top_terms(spark: SparkSession, folder: str) -> DataFrame:
     return text.top_terms(_t(spark, folder, "job_postings"))
 
