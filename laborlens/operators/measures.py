@@ -15,26 +15,33 @@ from laborlens.functions.plan import scalars
 
 
 
-def _quartiles(c):
-    """Exact median, 25th and 75th percentiles, interpolated at 1 + (n - 1) * p."""
-    return F.percentile(c, F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75)))
+def _quartiles(c, frequency=1):
+    """Exact median, 25th and 75th percentiles, interpolated at 1 + (n - 1) * p;
+    ``frequency`` weights each value by a row count."""
+    return F.percentile(c, F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75)), frequency)
 
 
 def sliced_salary_measures(salaries: DataFrame) -> DataFrame:
     """Salary measures for every combination of year, level and size slicers, 'all' included.
 
-    Level and size are upper-cased so the slicers ignore case. One ``cube`` pass
-    computes all eight groupings; percentiles are exact and map-side combined.
+    Level and size are upper-cased so the slicers ignore case. Rows are first
+    counted per distinct (year, level, size, salary), which combines inside every
+    map task; the ``cube`` then expands those counted tuples (not the raw rows)
+    into the eight groupings, with the counts as weights of exact percentiles,
+    sums and means.
     """
-    s = salaries.select("work_year", F.upper("experience_level").alias("experience_level"),
-                        F.upper("company_size").alias("company_size"), "salary_in_usd")
     usd = F.col("salary_in_usd")
-    q = _quartiles(usd)
-    return (s.cube("work_year", "experience_level", "company_size")
+    counted = (salaries.select("work_year", F.upper("experience_level").alias("experience_level"),
+                               F.upper("company_size").alias("company_size"), "salary_in_usd")
+               .groupBy("work_year", "experience_level", "company_size", "salary_in_usd")
+               .agg(F.count(F.lit(1)).alias("_c")))
+    c = F.col("_c")
+    mean = F.sum(usd.cast("double") * c) / F.sum(F.when(usd.isNotNull(), c))
+    return (counted.cube("work_year", "experience_level", "company_size")
             .agg(F.grouping("work_year").alias("_gy"), F.grouping("experience_level").alias("_gl"),
                  F.grouping("company_size").alias("_gs"),
-                 F.count("*").alias("total_postings"), F.avg(usd).alias("avg_salary"),
-                 q.alias("_q"))
+                 F.sum(c).alias("total_postings"), mean.alias("avg_salary"),
+                 _quartiles(usd, c).alias("_q"))
             .select("work_year", "experience_level", "company_size",
                     (F.col("_gy") == 1).alias("year_all"), (F.col("_gl") == 1).alias("level_all"),
                     (F.col("_gs") == 1).alias("size_all"), "total_postings", "avg_salary",
