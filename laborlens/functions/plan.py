@@ -17,6 +17,28 @@ def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def rank_desc(df: DataFrame, value: str, name: str, dense: bool = False) -> DataFrame:
+    """``df`` plus column ``name``: the descending competition rank (or dense rank)
+    of each row by ``value``, NULL values last, computed on the distinct values.
+
+    A row's competition rank is one plus the number of rows with a larger value,
+    and its dense rank one plus the number of larger distinct values; both depend
+    on the value alone. So the ordered window, which Spark runs in a single task,
+    sees one row per distinct value (for integer counts that add up to N, at most
+    sqrt(2N) of them) instead of one row per ranked entity, and the ranks are
+    joined back on the value.
+    """
+    hist = df.groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_k"))
+    w = Window.orderBy(F.desc_nulls_last("_v"))
+    if dense:
+        r = F.row_number().over(w)
+    else:
+        before = F.sum("_k").over(w.rowsBetween(Window.unboundedPreceding, -1))
+        r = F.coalesce(before, F.lit(0)) + F.lit(1)
+    ranks = broadcast_bounded(hist.select("_v", r.cast("int").alias(name)))
+    return df.join(ranks, df[value].eqNullSafe(ranks["_v"])).drop("_v")
+
+
 def scalars(df: DataFrame, *aggs) -> tuple:
     """Evaluate one-row aggregates of a table (bounds, totals) and return them as values.
 

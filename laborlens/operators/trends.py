@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.columns import growth_pct, skill_items, utc_month
-from laborlens.functions.plan import scalars
+from laborlens.functions.plan import rank_desc, scalars
 from laborlens.operators.skills import mentioning
 
 # Canonical tool skills that make a posting an AI posting.
@@ -51,9 +51,9 @@ def company_hiring_growth(listings: DataFrame, ts: str = "posted_at") -> DataFra
     per = (recent.groupBy("company")
            .agg(F.count_if(month == latest_c).alias("current"), F.count_if(month == prior_c).alias("previous"))
            .where((F.col("current") > 0) | (F.col("previous") > 0)))
-    return (per.select("company", "current", "previous", (F.col("current") - F.col("previous")).alias("change"),
-                       growth_pct(F.col("current"), F.col("previous")).alias("growth_pct"))
-            .withColumn("growth_rank", F.rank().over(Window.orderBy(F.desc("change")))))
+    changes = per.select("company", "current", "previous", (F.col("current") - F.col("previous")).alias("change"),
+                         growth_pct(F.col("current"), F.col("previous")).alias("growth_pct"))
+    return rank_desc(changes, "change", "growth_rank")
 
 
 def jobs_by_state(listings: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.columns import LEVEL_LABELS, SIZE_LABELS, pct, relabel, skill_items
-from laborlens.functions.plan import broadcast_bounded, scalars
+from laborlens.functions.plan import broadcast_bounded, rank_desc, scalars
 
 
 
@@ -32,11 +32,11 @@ def role_growth(salaries: DataFrame, min_total: int = 10) -> DataFrame:
                       F.count("*").alias("total"))
                  .where(F.col("total") >= min_total))
     first, last = F.col("first_year_postings"), F.col("last_year_postings")
-    return (per_title
-            .withColumn("net_growth", last - first)
-            .withColumn("pct_growth_first_to_last_year",
-                        F.round((F.try_divide(last.cast("double"), first.cast("double")) - 1.0) * 100.0, 1))
-            .withColumn("growth_rank", F.rank().over(Window.orderBy(F.desc("net_growth"))))
+    growth = (per_title
+              .withColumn("net_growth", last - first)
+              .withColumn("pct_growth_first_to_last_year",
+                          F.round((F.try_divide(last.cast("double"), first.cast("double")) - 1.0) * 100.0, 1)))
+    return (rank_desc(growth, "net_growth", "growth_rank")
             .select("job_title", "first_year_postings", "last_year_postings", "net_growth",
                     "pct_growth_first_to_last_year", "growth_rank"))
 
@@ -98,8 +98,7 @@ def top_analyst_companies(postings: DataFrame, pattern: str = "Analyst") -> Data
                       & F.col("company").isNotNull() & (F.col("company") != "Unknown"))
                .groupBy(F.col("company").alias("company_clean"))
                .agg(F.count("*").alias("analyst_job_count")))
-    return counted.withColumn("company_rank",
-                              F.dense_rank().over(Window.orderBy(F.desc("analyst_job_count"))))
+    return rank_desc(counted, "analyst_job_count", "company_rank", dense=True)
 
 
 def work_mode_split(listings: DataFrame) -> DataFrame:

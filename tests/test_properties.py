@@ -8,8 +8,10 @@ import inspect
 from collections import Counter
 
 from hypothesis import given, settings, strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from laborlens.functions.plan import rank_desc
 from laborlens.functions.text import default_stop_words
 from laborlens.operators import matching, skills, trends, views
 from laborlens.plans import jobs
@@ -106,3 +108,13 @@ def test_no_job_plan_evaluates_python(spark, data_root):
             continue
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert not any(node in plan for node in PYTHON_NODES), name
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-3, 5)), min_size=0, max_size=30), st.booleans())
+def test_rank_on_distinct_values_equals_window_rank(spark, values, dense):
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, v int")
+    ranked = {r["id"]: r["r"] for r in rank_desc(df, "v", "r", dense=dense).collect()}
+    fn = F.dense_rank() if dense else F.rank()
+    expected = {r["id"]: r["r"] for r in df.withColumn("r", fn.over(Window.orderBy(F.desc_nulls_last("v")))).collect()}
+    assert ranked == expected
