@@ -5,6 +5,7 @@ pre-aggregated pair count equals a brute-force count, and no plan evaluates
 Python row by row."""
 
 import inspect
+import re
 from collections import Counter
 
 from hypothesis import given, settings, strategies as st
@@ -118,3 +119,21 @@ def test_rank_on_distinct_values_equals_window_rank(spark, values, dense):
     fn = F.dense_rank() if dense else F.rank()
     expected = {r["id"]: r["r"] for r in df.withColumn("r", fn.over(Window.orderBy(F.desc_nulls_last("v")))).collect()}
     assert ranked == expected
+
+
+def _read_schemas(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return set(re.findall(r"ReadSchema: (struct<[^>]*>)", plan)), plan
+
+
+def test_scans_read_only_used_columns_and_push_filters(spark, sf001):
+    schemas, _ = _read_schemas(views.salary_by_location(read_table(spark, sf001, "salary_records")))
+    assert schemas == {"struct<salary_in_usd:bigint,company_location:string>"}
+    schemas, plan = _read_schemas(trends.company_hiring_growth(read_table(spark, sf001, "city_listings")))
+    assert schemas == {"struct<company:string,posted_at:timestamp>"}
+    assert "GreaterThanOrEqual(posted_at," in plan
+    postings = read_table(spark, sf001, "job_postings")
+    dictionary = skills.skill_dictionary(read_table(spark, sf001, "skill_terms"))
+    schemas, _ = _read_schemas(trends.ai_job_share(postings, dictionary))
+    assert "struct<job_id:bigint,description:string>" in schemas
+    assert all("rating" not in s and "company" not in s for s in schemas)
