@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.columns import skill_items
-from laborlens.functions.plan import broadcast_bounded, numbered_top, scalars
+from laborlens.functions.plan import broadcast_bounded, numbered_top, rank_desc, scalars
 
 _RUN = "[a-z0-9]+"
 
@@ -178,7 +178,7 @@ def skill_growth_by_year(postings: DataFrame, min_total: int = 10) -> DataFrame:
                 F.count("*").alias("total_mentions"))
            .where(F.col("total_mentions") >= min_total))
     first, last = F.col("first_year_mentions"), F.col("last_year_mentions")
-    return (per.select("skill", first, last, (last - first).alias("net_growth"),
-                       F.round((F.try_divide(last.cast("double"), first.cast("double")) - 1.0) * 100.0, 1)
-                       .alias("pct_growth"), "total_mentions")
-            .withColumn("growth_rank", F.rank().over(Window.orderBy(F.desc("net_growth")))))
+    growth = per.select("skill", first, last, (last - first).alias("net_growth"),
+                        F.round((F.try_divide(last.cast("double"), first.cast("double")) - 1.0) * 100.0, 1)
+                        .alias("pct_growth"), "total_mentions")
+    return rank_desc(growth, "net_growth", "growth_rank")
