@@ -7,7 +7,7 @@ reduced map-side), combined as one-row frames; the sentence is assembled with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.functions.columns import LEVEL_LABELS, relabel, skill_items

@@ -3,14 +3,11 @@
 import os
 import tempfile
 
-import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
 from laborlens.functions.text import default_stop_words
 from laborlens.operators import salaries, text, views
-from laborlens.plans import jobs
 from laborlens.plans.sql_checks import sql_text
 from laborlens.sources.marts import publish_marts
 from laborlens.sources.tables import read_table, read_tables
