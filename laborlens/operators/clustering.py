@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from laborlens.functions.plan import broadcast_bounded, scalars
 from laborlens.operators.skills import explode_skills
+from laborlens.session import checkpoint_dir
 
 # Largest skill vocabulary for which the dense skill-by-skill matrices are
 # built; beyond it the profile matrix itself (|S|^2 rows) is the wrong tool.
@@ -184,7 +185,11 @@ def _scan(features: DataFrame, restarts: int = 10, seed: int = 42, max_k: int =
     with k non-empty clusters, and score every kept partition by its silhouette.
     Returns (vectors, scores, assignment, inertia)."""
     spark = features.sparkSession
-    vectors = skill_vectors(features).cache()
+    # Every k-means iteration reads the vectors: a reliable checkpoint in the
+    # shared folder cuts their lineage, so a lost executor costs a re-read of
+    # this small table, not a recomputation from the postings.
+    checkpoint_dir(spark)
+    vectors = skill_vectors(features).checkpoint(eager=True)
     (n,) = scalars(vectors, F.count(F.lit(1)))
     if n < 4:
         raise ValueError(f"silhouette scan needs at least 4 skills, got {n}")

@@ -32,24 +32,30 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's tables and stream checkpoints.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, registered with the context.
 
-    It lives under the cluster's shared checkpoint folder
-    (``spark.checkpoint.dir``, or the context's checkpoint dir). Only when the
-    session names none and runs in local mode, as in tests, is one created
-    under the system temporary folder and registered with the context; on a
-    cluster a missing setting is an error.
+    It is the cluster's ``spark.checkpoint.dir`` (or the context's checkpoint
+    dir). Only when the session names none and runs in local mode, as in tests,
+    is one created under the system temporary folder; on a cluster a missing
+    setting is an error.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor shares; "
-                               "tables and stream checkpoints are written there")
+                               "tables, checkpoints and stream state are written there")
         base = tempfile.mkdtemp(prefix="laborlens-")
-        spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    path = f"{base}/{purpose}/{uuid.uuid4().hex}"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base)
+    return base.rstrip("/")
+
+
+def work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's tables and stream checkpoints, under the
+    shared checkpoint folder (see ``checkpoint_dir``)."""
+    path = f"{checkpoint_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
@@ -58,8 +64,4 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A stable folder for ``purpose`` under the shared checkpoint folder; reruns
     reuse it (and overwrite what they write there)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        work_dir(spark, purpose)
-        base = spark.sparkContext.getCheckpointDir()
-    return f"{base.rstrip('/')}/{purpose}"
+    return f"{checkpoint_dir(spark)}/{purpose}"
