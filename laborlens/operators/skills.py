@@ -163,6 +163,49 @@ def skill_heatmap(postings: DataFrame) -> DataFrame:
     return _skill_shares(postings, F.trim("state"), "state", "state_postings")
 
 
+def trending_skills(postings: DataFrame, min_postings: int = 10) -> DataFrame:
+    """Skills whose share of monthly postings rises fastest: (skill, postings,
+    months, avg_share_pct, slope_pct_per_month, r2, trend_rank).
+
+    For every calendar month with postings, a skill's share is 100 times the
+    postings listing it over all postings of the month, 0 when it is absent.
+    ``slope_pct_per_month`` is the least-squares slope of that share against
+    the month number (percentage points per month), ``r2`` the fit's R squared
+    (NULL for a constant share). Skills need ``min_postings`` postings.
+
+    Months where a skill is absent add nothing to its sums of y, xy and y^2, so
+    the fit needs only the skill's present months plus the month count, mean
+    and spread of x shared by all skills: no skill-by-month spine is built.
+    """
+    month = F.trunc(F.to_date("posted_at"), "month")
+    dated = postings.where(F.col("posted_at").isNotNull())
+    totals = dated.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("_t"))
+    first, = scalars(totals, F.min("month"))
+    months = totals.select("month", "_t", F.months_between("month", F.lit(first)).cast("double").alias("_x"))
+    m, x_mean, sxx = scalars(months, F.count(F.lit(1)), F.avg("_x"), F.var_pop("_x") * F.count(F.lit(1)))
+    schema = ("skill string, postings bigint, months bigint, avg_share_pct double, "
+              "slope_pct_per_month double, r2 double, trend_rank int")
+    if not m:
+        return postings.sparkSession.createDataFrame([], schema)
+    per = (dated.select(month.alias("month"), F.explode(F.array_distinct(skill_items("extracted_skills")))
+                        .alias("skill"))
+           .groupBy("month", "skill").agg(F.count(F.lit(1)).alias("_c")))
+    y = F.lit(100.0) * F.col("_c") / F.col("_t")
+    sums = (per.join(broadcast_bounded(months), "month")
+            .groupBy("skill")
+            .agg(F.sum("_c").alias("postings"), F.sum(y).alias("_sy"), F.sum(y * F.col("_x")).alias("_sxy"),
+                 F.sum(y * y).alias("_syy"))
+            .where(F.col("postings") >= min_postings))
+    sxy = F.col("_sxy") - F.lit(x_mean) * F.col("_sy")
+    syy = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.lit(float(m))
+    slope = F.lit(None).cast("double") if not sxx else sxy / F.lit(sxx)
+    r2 = F.when((F.lit(sxx or 0.0) > 0) & (syy > 1e-12), sxy * sxy / (F.lit(sxx or 1.0) * syy))
+    fits = sums.select("skill", "postings", F.lit(m).cast("bigint").alias("months"),
+                       (F.col("_sy") / F.lit(float(m))).alias("avg_share_pct"),
+                       slope.alias("slope_pct_per_month"), r2.alias("r2"))
+    return rank_desc(fits, "slope_pct_per_month", "trend_rank")
+
+
 def skill_growth_by_year(postings: DataFrame, min_total: int = 10) -> DataFrame:
     """Growth of each listed skill between the first and last posting year, ranked.
 

@@ -239,6 +239,10 @@ def skill_demand_trend(spark: SparkSession, folder: str) -> DataFrame:
     return skills.skill_demand_trend(_t(spark, folder, "job_postings"))
 
 
+def trending_skills(spark: SparkSession, folder: str) -> DataFrame:
+    return skills.trending_skills(_t(spark, folder, "job_postings"))
+
+
 def skill_heatmap(spark: SparkSession, folder: str) -> DataFrame:
     return skills.skill_heatmap(_t(spark, folder, "job_postings"))
 
