@@ -447,17 +447,24 @@ def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    quarantine = feed.feed_quarantine(_t(spark, folder, "scraped_postings"))
+def _quarantine(spark: SparkSession, raw: DataFrame) -> DataFrame:
+    """Write the quarantine table and its per-reason counts; return the stored table."""
     base = shared_dir(spark, "feed")
-    stored = _write_and_read(spark, quarantine, f"{base}/quarantine")
+    stored = _write_and_read(spark, feed.feed_quarantine(raw), f"{base}/quarantine")
     _write_and_read(spark, feed.quarantine_counts(stored), f"{base}/quarantine_counts")
     return stored
 
 
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return _quarantine(spark, _t(spark, folder, "scraped_postings"))
+
+
 def ingest_scraped_postings(spark: SparkSession, folder: str) -> DataFrame:
-    postings = feed.latest_postings(_t(spark, folder, "scraped_postings"))
-    return _write_and_read(spark, postings, f"{shared_dir(spark, 'feed')}/postings")
+    """Quarantine the invalid fetches, then write the clean latest-version posting
+    table built from the valid ones (a rerun rewrites both from the whole feed)."""
+    raw = _t(spark, folder, "scraped_postings")
+    _quarantine(spark, raw)
+    return _write_and_read(spark, feed.latest_postings(raw), f"{shared_dir(spark, 'feed')}/postings")
 
 
 def upsert_salary_records(spark: SparkSession, folder: str) -> DataFrame:
