@@ -8,12 +8,14 @@ them the same way.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlens.operators import clustering, dashboards, forecast, matching, salaries, trends, measures, profiling, skills, summaries, text, views
 from laborlens.session import ensure_utc, shared_dir, work_dir
 from laborlens.streaming import feed
-from laborlens.sources import marts, tables
+from laborlens.sources import marts, tables, versions
 from laborlens.sources.tables import read_table, read_tables
 
 
@@ -459,17 +461,55 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return _quarantine(spark, _t(spark, folder, "scraped_postings"))
 
 
+def _source_key(folder: str) -> str:
+    """A folder name for tables maintained from one input folder."""
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def ingest_scraped_postings(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine the invalid fetches, then write the clean latest-version posting
-    table built from the valid ones (a rerun rewrites both from the whole feed)."""
+    """Quarantine the invalid fetches, then merge the fetches not merged before
+    into the clean posting table.
+
+    The posting table and the ids of the fetches already merged form one
+    versioned table under the shared folder. Fetches whose id was merged in an
+    earlier run (a re-delivery, or a rerun over the same feed) are dropped by an
+    anti-join; the rest are reduced to their latest version per posting key and
+    merged, so every key keeps its latest version and its fetch count adds up.
+    """
     raw = _t(spark, folder, "scraped_postings")
     _quarantine(spark, raw)
-    return _write_and_read(spark, feed.latest_postings(raw), f"{shared_dir(spark, 'feed')}/postings")
+    base = f"{shared_dir(spark, 'feed')}/ingest/{_source_key(folder)}"
+    last = versions.latest(spark, base)
+    if last is None:
+        new, current, seen = raw, None, None
+    else:
+        seen = spark.read.parquet(f"{last}/fetches")
+        new = raw.join(seen, "fetch_id", "left_anti")
+        current = spark.read.parquet(f"{last}/postings")
+    incoming = feed.latest_postings(new)
+    merged = incoming if current is None else feed.merge_latest(current, incoming)
+    fetches = new.select("fetch_id").distinct()
+    if seen is not None:
+        fetches = seen.unionByName(fetches)
+    target = versions.next_version(spark, base)
+    merged.write.mode("errorifexists").parquet(f"{target}/postings")
+    fetches.write.mode("errorifexists").parquet(f"{target}/fetches")
+    versions.commit(spark, target)
+    return spark.read.parquet(f"{target}/postings")
 
 
 def upsert_salary_records(spark: SparkSession, folder: str) -> DataFrame:
-    current = salaries.upsert_salary_records(None, _t(spark, folder, "salary_records"))
-    return _write_and_read(spark, current, f"{shared_dir(spark, 'salaries')}/current")
+    """Merge the salary records of ``folder`` into the current salary table kept
+    under the shared folder (one row per record_id, latest report wins) and
+    return the new current table. Rerunning a batch gives the same table."""
+    base = f"{shared_dir(spark, 'salaries')}/current/{_source_key(folder)}"
+    last = versions.latest(spark, base)
+    current = None if last is None else spark.read.parquet(f"{last}/records")
+    merged = salaries.upsert_salary_records(current, _t(spark, folder, "salary_records"))
+    target = versions.next_version(spark, base)
+    merged.write.mode("errorifexists").parquet(f"{target}/records")
+    versions.commit(spark, target)
+    return spark.read.parquet(f"{target}/records")
 
 
 def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:

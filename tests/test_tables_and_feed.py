@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, duck
 from laborlens.functions.text import default_stop_words
 from laborlens.operators import salaries, text, views
+from laborlens.plans import jobs
 from laborlens.plans.sql_checks import sql_text
 from laborlens.sources.marts import publish_marts
 from laborlens.sources.tables import read_table, read_tables
@@ -71,3 +72,26 @@ def test_job_search_ignores_query_case(spark, sf001):
     low = text.job_search(postings, "python sql dashboards", stop_words=words).collect()
     up = text.job_search(postings, "PYTHON Sql DashBoards", stop_words=words).collect()
     assert low == up and len(low) == 10
+
+
+def test_ingest_merges_new_fetches_only(spark, sf001):
+    raw = read_table(spark, sf001, "scraped_postings")
+    whole = sorted(feed.latest_postings(raw).collect())
+    folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    cut = raw.approxQuantile("fetch_id", [0.5], 0.0)[0]
+    raw.where(F.col("fetch_id") <= cut).write.parquet(f"{folder}/scraped_postings.parquet")
+    first = jobs.ingest_scraped_postings(spark, folder).count()
+    raw.write.mode("overwrite").parquet(f"{folder}/scraped_postings.parquet")
+    merged = jobs.ingest_scraped_postings(spark, folder)
+    columns = feed.latest_postings(raw).columns
+    assert 0 < first < len(whole)
+    assert sorted(merged.select(*columns).collect()) == whole
+    again = jobs.ingest_scraped_postings(spark, folder)
+    assert sorted(again.select(*columns).collect()) == whole
+
+
+def test_upsert_job_rerun_keeps_the_table(spark, sf001):
+    once = sorted(jobs.upsert_salary_records(spark, sf001).collect())
+    twice = sorted(jobs.upsert_salary_records(spark, sf001).collect())
+    expected = sorted(salaries.upsert_salary_records(None, read_table(spark, sf001, "salary_records")).collect())
+    assert once == twice == expected
