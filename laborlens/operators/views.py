@@ -77,18 +77,33 @@ def role_year_panel(salaries: DataFrame) -> DataFrame:
 
 
 def city_job_counts(listings: DataFrame) -> DataFrame:
-    """Pareto table of listings per (city, state): count, rank, running total, share."""
+    """Pareto table of listings per (city, state): count, rank, running total, share.
+
+    The running total follows (count desc, city, state nulls last). It is taken
+    without one global window over every group: a group's running total is the
+    listings of all groups with a larger count plus its own count times its
+    position among the groups sharing that count. The first part and the rank
+    come from the small table of distinct counts; the position from a window
+    partitioned by the count.
+    """
     groups = (listings.where(F.col("city").isNotNull() & (F.col("city") != ""))
               .groupBy("city", "state").agg(F.count("*").alias("job_count")))
-    order = Window.orderBy(F.desc("job_count"), F.asc("city"), F.asc_nulls_last("state"))
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (groups
-            .withColumn("city_rank", F.rank().over(Window.orderBy(F.desc("job_count"))))
-            .withColumn("running_total", F.sum("job_count").over(running))
-            .withColumn("cumulative_pct",
-                        F.round(pct(F.col("running_total"),
-                                    F.sum("job_count").over(Window.partitionBy())), 1))
-            .select("city", "state", "job_count", "city_rank", "running_total", "cumulative_pct"))
+    hist = groups.groupBy("job_count").agg(F.count(F.lit(1)).alias("_k"))
+    by_count = Window.orderBy(F.desc("job_count"))
+    above = by_count.rowsBetween(Window.unboundedPreceding, -1)
+    listed = F.col("job_count") * F.col("_k")
+    ranks = hist.select(
+        "job_count",
+        (F.coalesce(F.sum("_k").over(above), F.lit(0)) + F.lit(1)).cast("int").alias("city_rank"),
+        F.coalesce(F.sum(listed).over(above), F.lit(0)).alias("_before"),
+        F.sum(listed).over(Window.partitionBy()).alias("_total"))
+    position = F.row_number().over(Window.partitionBy("job_count").orderBy(F.asc("city"), F.asc_nulls_last("state")))
+    running = (F.col("_before") + F.col("job_count") * F.col("_pos")).cast("bigint")
+    return (groups.withColumn("_pos", position)
+            .join(broadcast_bounded(ranks), "job_count")
+            .withColumn("running_total", running)
+            .select("city", "state", "job_count", "city_rank", "running_total",
+                    F.round(pct(F.col("running_total"), F.col("_total")), 1).alias("cumulative_pct")))
 
 
 def top_analyst_companies(postings: DataFrame, pattern: str = "Analyst") -> DataFrame:

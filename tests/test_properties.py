@@ -137,3 +137,24 @@ def test_scans_read_only_used_columns_and_push_filters(spark, sf001):
     schemas, _ = _read_schemas(trends.ai_job_share(postings, dictionary))
     assert "struct<job_id:bigint,description:string>" in schemas
     assert all("rating" not in s and "company" not in s for s in schemas)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["Austin", "Boise", "Cary", "", None]),
+                          st.sampled_from(["TX", "ID", None])), min_size=0, max_size=40))
+def test_city_pareto_equals_brute_force(spark, rows):
+    # Made-up listings: empty and NULL cities must drop out, NULL states stay.
+    listings = spark.createDataFrame([(i, c, s) for i, (c, s) in enumerate(rows)],
+                                     "listing_id bigint, city string, state string")
+    counts = Counter((c, s) for c, s in rows if c)
+    order = sorted(counts, key=lambda k: (-counts[k], k[0], k[1] is None, k[1] or ""))
+    total, running, expected = sum(counts.values()), 0, {}
+    for key in order:
+        running += counts[key]
+        rank = 1 + sum(1 for other in counts if counts[other] > counts[key])
+        expected[key] = (counts[key], rank, running)
+    got = {(r["city"], r["state"]): (r["job_count"], r["city_rank"], r["running_total"], r["cumulative_pct"])
+           for r in views.city_job_counts(listings).collect()}
+    assert {k: v[:3] for k, v in got.items()} == expected
+    for key, (_, _, run, share) in got.items():
+        assert abs(share - 100.0 * run / total) <= 0.05 + 1e-9
