@@ -10,27 +10,30 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "laborlens", max_partition_bytes: str = "128m",
-                  advisory_partition_bytes: str = "128m", checkpoint_folder: str | None = None) -> SparkSession:
+                  app_name: str = "laborlens", max_partition_bytes: str | None = None,
+                  advisory_partition_bytes: str | None = None,
+                  checkpoint_folder: str | None = None) -> SparkSession:
     """A session set up the way the jobs expect: UTC time, adaptive execution on.
 
     On a cluster, pass the cluster's master, a shared ``checkpoint_folder`` (tables,
     checkpoints and stream state go there) and size the partitions to the data:
     ``shuffle_partitions`` is the upper bound that adaptive execution coalesces
     down to ``advisory_partition_bytes`` per task, and ``max_partition_bytes``
-    is the size of one file split of a scan. Skewed join partitions are split
-    at run time.
+    is the size of one file split of a scan (both keep Spark's defaults when
+    not given). Skewed join partitions are split at run time.
     """
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+    if max_partition_bytes:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
+    if advisory_partition_bytes:
+        builder = builder.config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
     if checkpoint_folder:
         builder = builder.config("spark.checkpoint.dir", checkpoint_folder)
     return builder.getOrCreate()
