@@ -10,6 +10,7 @@ from laborlens.functions.text import default_stop_words
 from laborlens.operators import salaries, text, views
 from laborlens.plans import jobs
 from laborlens.plans.sql_checks import sql_text
+from laborlens.sources import versions
 from laborlens.sources.marts import publish_marts
 from laborlens.sources.tables import read_table, read_tables
 from laborlens.streaming import feed
@@ -95,3 +96,31 @@ def test_upsert_job_rerun_keeps_the_table(spark, sf001):
     twice = sorted(jobs.upsert_salary_records(spark, sf001).collect())
     expected = sorted(salaries.upsert_salary_records(None, read_table(spark, sf001, "salary_records")).collect())
     assert once == twice == expected
+
+
+def test_skill_stream_restart_neither_loses_nor_double_counts(spark, data_root):
+    src = os.path.join(data_root, "sf0.01")
+    run = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    rows = read_table(spark, src, "scraped_postings")
+    cut = rows.approxQuantile("fetch_id", [0.5], 0.0)[0]
+    rows.where(F.col("fetch_id") <= cut).coalesce(1).write.parquet(f"{run}/inbox/part1")
+    counts = lambda: feed.skill_day_counts(feed.read_feed_stream(spark, f"{run}/inbox/*", max_files_per_trigger=1))
+    feed.run_to_sink(counts(), f"{run}/sink", f"{run}/checkpoint", "skill_restart_1")
+    rows.where(F.col("fetch_id") > cut).coalesce(1).write.parquet(f"{run}/inbox/part2")
+    feed.run_to_sink(counts(), f"{run}/sink", f"{run}/checkpoint", "skill_restart_2")
+    feed.run_to_sink(counts(), f"{run}/sink", f"{run}/checkpoint", "skill_restart_3")
+    result = feed.read_sink(spark, f"{run}/sink", ["day", "skill"], feed.SKILL_COUNTS_SCHEMA)
+    expected = duck(src).execute(sql_text("stream_skill_mentions")).df()
+    assert_same_rows(result, expected)
+
+
+def test_uncommitted_versions_are_ignored_and_never_reused(spark):
+    base = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
+    assert versions.latest(spark, base) is None
+    first = versions.next_version(spark, base)
+    spark.range(3).write.parquet(f"{first}/part")
+    versions.commit(spark, first)
+    stopped = versions.next_version(spark, base)
+    spark.range(5).write.parquet(f"{stopped}/part")
+    assert versions.latest(spark, base) == first
+    assert versions.next_version(spark, base) not in (first, stopped)
