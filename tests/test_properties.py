@@ -8,13 +8,14 @@ import inspect
 import re
 from collections import Counter
 
+import numpy as np
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.plan import rank_desc
 from laborlens.functions.text import default_stop_words
-from laborlens.operators import matching, skills, trends, views
+from laborlens.operators import blocks, matching, skills, trends, views
 from laborlens.plans import jobs
 from laborlens.sources.tables import read_table
 
@@ -98,17 +99,22 @@ def test_function_pairs_equal_brute_force(spark, links):
     assert got == dict(expected)
 
 
-PYTHON_NODES = ("PythonUDF", "EvalPython", "InPandas", "InArrow", "PythonMapInArrow")
+ROW_PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
+BATCH_PYTHON_NODES = ("InPandas", "InArrow")
+# The ranked matches score blocks of resumes and postings with matrix products
+# in Arrow-batched pandas tasks; no other job runs Python at all.
+BLOCK_SCORED = {"match_resumes", "best_match"}
 
 
-def test_no_job_plan_evaluates_python(spark, data_root):
+def test_no_job_plan_evaluates_python_per_row(spark, data_root):
     folder = f"{data_root}/sf0.001"
     for name, job in inspect.getmembers(jobs, inspect.isfunction):
         params = list(inspect.signature(job).parameters)
         if name.startswith("_") or job.__module__ != jobs.__name__ or params != ["spark", "folder"]:
             continue
         plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
-        assert not any(node in plan for node in PYTHON_NODES), name
+        assert not any(node in plan for node in ROW_PYTHON_NODES), name
+        assert (name in BLOCK_SCORED) or not any(node in plan for node in BATCH_PYTHON_NODES), name
 
 
 @settings(max_examples=12, deadline=None)
@@ -158,3 +164,26 @@ def test_city_pareto_equals_brute_force(spark, rows):
     assert {k: v[:3] for k, v in got.items()} == expected
     for key, (_, _, run, share) in got.items():
         assert abs(share - 100.0 * run / total) <= 0.05 + 1e-9
+
+
+def test_blocked_matches_do_not_depend_on_block_size(spark, sf001):
+    resumes = read_table(spark, sf001, "candidate_resumes")
+    postings = read_table(spark, sf001, "job_postings")
+    dictionary = skills.skill_dictionary(read_table(spark, sf001, "skill_terms"))
+    words = default_stop_words(spark)
+    one = _rows(matching.match_resumes(resumes, postings, dictionary, stop_words=words))
+    many = _rows(matching.match_resumes(resumes, postings, dictionary, stop_words=words, block_size=7))
+    assert len(one) == len(many) and all(same_value(a, b) for a, b in zip(one, many))
+
+
+def test_block_selection_keeps_near_ties_and_zero_fill():
+    score = np.array([[0.3, 0.3 + 1e-12, 0.1, 0.0, 0.0],
+                      [0.0, 0.0, 0.0, 0.0, 0.0]])
+    job_ids = np.array([5, 4, 3, 2, 1])
+    for k in (1, 3):
+        rows, cols = blocks._select(score, job_ids, k)
+        picked = {(int(r), int(job_ids[c])) for r, c in zip(rows, cols)}
+        # Both near-tied best scores survive, whatever the rounding.
+        assert {(0, 4), (0, 5)} <= picked
+        # An all-zero row keeps exactly its k smallest job ids, not every zero.
+        assert {j for r, j in picked if r == 1} == set(sorted(job_ids)[:k])
