@@ -101,9 +101,9 @@ def test_function_pairs_equal_brute_force(spark, links):
 
 ROW_PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 BATCH_PYTHON_NODES = ("InPandas", "InArrow")
-# The ranked matches score blocks of resumes and postings with matrix products
-# in Arrow-batched pandas tasks; no other job runs Python at all.
-BLOCK_SCORED = {"match_resumes", "best_match"}
+# Text similarity and the ranked matches score blocks of resumes and postings
+# with matrix products in Arrow-batched pandas tasks; no other job runs Python.
+BLOCK_SCORED = {"text_similarity", "match_resumes", "best_match"}
 
 
 def test_no_job_plan_evaluates_python_per_row(spark, data_root):
@@ -176,6 +176,15 @@ def test_blocked_matches_do_not_depend_on_block_size(spark, sf001):
     assert len(one) == len(many) and all(same_value(a, b) for a, b in zip(one, many))
 
 
+def test_blocked_cosines_do_not_depend_on_block_size(spark, sf001):
+    resumes = read_table(spark, sf001, "candidate_resumes")
+    postings = read_table(spark, sf001, "job_postings")
+    words = default_stop_words(spark)
+    one = _rows(matching.text_similarity(resumes, postings, words))
+    many = _rows(matching.text_similarity(resumes, postings, words, block_size=5))
+    assert len(one) == len(many) and all(same_value(a, b) for a, b in zip(one, many))
+
+
 def test_block_selection_keeps_near_ties_and_zero_fill():
     score = np.array([[0.3, 0.3 + 1e-12, 0.1, 0.0, 0.0],
                       [0.0, 0.0, 0.0, 0.0, 0.0]])
