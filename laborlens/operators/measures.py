@@ -15,36 +15,48 @@ from laborlens.functions.plan import scalars
 
 
 
-def _quartiles(c, frequency=1):
-    """Exact median, 25th and 75th percentiles, interpolated at 1 + (n - 1) * p;
-    ``frequency`` weights each value by a row count."""
+def _quartiles(c, frequency=1, accuracy: int | None = None):
+    """Median, 25th and 75th percentiles.
+
+    Exact by default: interpolated at 1 + (n - 1) * p, ``frequency`` weighting
+    each value by a row count; an exact percentile keeps each group's distinct
+    values in memory. With ``accuracy`` they come from Spark's mergeable
+    quantile sketch instead (memory bounded per group, rank error at most
+    n / accuracy, values taken from the data rather than interpolated).
+    """
+    if accuracy:
+        return F.percentile_approx(c, [0.5, 0.25, 0.75], accuracy).cast("array<double>")
     return F.percentile(c, F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75)), frequency)
 
 
-def sliced_salary_measures(salaries: DataFrame) -> DataFrame:
+def sliced_salary_measures(salaries: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Salary measures for every combination of year, level and size slicers, 'all' included.
 
     Level and size are upper-cased so the slicers ignore case. Rows are first
     counted per distinct (year, level, size, salary), which combines inside every
     map task; the ``cube`` then expands those counted tuples (not the raw rows)
     into the eight groupings, with the counts as weights of exact percentiles,
-    sums and means.
+    sums and means. With ``accuracy`` the percentiles are approximate (see
+    ``_quartiles``) and taken over the raw rows, whose sketches merge per task.
     """
     usd = F.col("salary_in_usd")
-    counted = (salaries.select("work_year", F.upper("experience_level").alias("experience_level"),
-                               F.upper("company_size").alias("company_size"), "salary_in_usd")
-               .groupBy("work_year", "experience_level", "company_size", "salary_in_usd")
-               .agg(F.count(F.lit(1)).alias("_c")))
-    c = F.col("_c")
+    rows = salaries.select("work_year", F.upper("experience_level").alias("experience_level"),
+                           F.upper("company_size").alias("company_size"), "salary_in_usd")
+    if accuracy:
+        counted, c, q = rows.withColumn("_c", F.lit(1)), F.col("_c"), _quartiles(usd, accuracy=accuracy)
+    else:
+        counted = (rows.groupBy("work_year", "experience_level", "company_size", "salary_in_usd")
+                   .agg(F.count(F.lit(1)).alias("_c")))
+        c = F.col("_c")
+        q = _quartiles(usd, c)
     mean = F.sum(usd.cast("double") * c) / F.sum(F.when(usd.isNotNull(), c))
     return (counted.cube("work_year", "experience_level", "company_size")
             .agg(F.grouping("work_year").alias("_gy"), F.grouping("experience_level").alias("_gl"),
                  F.grouping("company_size").alias("_gs"),
-                 F.sum(c).alias("total_postings"), mean.alias("avg_salary"),
-                 _quartiles(usd, c).alias("_q"))
+                 F.sum(c).alias("total_postings"), mean.alias("avg_salary"), q.alias("_q"))
             .select("work_year", "experience_level", "company_size",
                     (F.col("_gy") == 1).alias("year_all"), (F.col("_gl") == 1).alias("level_all"),
-                    (F.col("_gs") == 1).alias("size_all"), "total_postings", "avg_salary",
+                    (F.col("_gs") == 1).alias("size_all"), F.col("total_postings").cast("bigint"), "avg_salary",
                     F.col("_q").getItem(0).alias("median_salary"),
                     F.col("_q").getItem(1).alias("salary_p25"),
                     F.col("_q").getItem(2).alias("salary_p75")))
@@ -166,14 +178,15 @@ def ai_impact_measures(ai_market: DataFrame, ai_impact: DataFrame) -> DataFrame:
 
 
 def kpi_cards(salaries: DataFrame, postings: DataFrame, ai_market: DataFrame,
-              ai_impact: DataFrame) -> DataFrame:
+              ai_impact: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Headline numbers of the executive, salary, AI and forecast pages, unfiltered.
 
     Each table is aggregated once; the one-row results are unpivoted to
-    (page, measure, value) rows and stacked.
+    (page, measure, value) rows and stacked. Salary percentiles are exact unless
+    ``accuracy`` asks for the approximate sketch (see ``_quartiles``).
     """
     usd = F.col("salary_in_usd")
-    q = _quartiles(usd)
+    q = _quartiles(usd, accuracy=accuracy)
     (latest,) = scalars(salaries, F.max("work_year"))
     y, y1 = F.col("work_year") == F.lit(latest), F.col("work_year") == F.lit(latest - 1 if latest else None)
     sal = salaries.agg(

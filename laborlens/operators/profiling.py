@@ -85,20 +85,29 @@ def density_curve(df: DataFrame, column: str, grid: int = 200, bins: int = 50) -
                           (density * F.lit(n * (hi - lo) / bins)).alias("scaled_count"))
 
 
-def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: str, accuracy: int | None = None) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count per group.
 
     Values are counted per (group, value) first; the exact percentiles weight
     each distinct value by its count, and the whiskers are a second aggregate
-    over the same counted table joined to the per-group quartiles.
+    over the same counted table joined to the per-group quartiles. With
+    ``accuracy`` the quartiles come from Spark's quantile sketch over the raw
+    values (bounded memory per group, rank error at most n / accuracy).
     """
     v = F.col(value).cast("double")
-    counted = (df.where(F.col(by).isNotNull() & F.col(value).isNotNull())
-               .groupBy(by, v.alias("v")).agg(F.count("*").alias("c")))
+    kept = df.where(F.col(by).isNotNull() & F.col(value).isNotNull())
+    counted = kept.groupBy(by, v.alias("v")).agg(F.count("*").alias("c"))
     q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("c"))
-    quart = (counted.groupBy(by).agg(q.alias("q"), F.sum("c").alias("n"))
-             .select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                     F.col("q")[2].alias("q3")))
+    if accuracy:
+        quart = (kept.groupBy(by)
+                 .agg(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>").alias("q"),
+                      F.count(F.lit(1)).alias("n"))
+                 .select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                         F.col("q")[2].alias("q3")))
+    else:
+        quart = (counted.groupBy(by).agg(q.alias("q"), F.sum("c").alias("n"))
+                 .select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+                         F.col("q")[2].alias("q3")))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     whiskers = (counted.join(quart.select(by, "q1", "q3"), by)
