@@ -13,7 +13,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "laborlens", max_partition_bytes: str | None = None,
                   advisory_partition_bytes: str | None = None,
                   checkpoint_folder: str | None = None) -> SparkSession:
-    """A session set up the way the jobs expect: UTC time, adaptive execution on.
+    """A session set up the way the jobs expect: UTC time, adaptive execution on,
+    stream state in RocksDB.
 
     On a cluster, pass the cluster's master, a shared ``checkpoint_folder`` (tables,
     checkpoints and stream state go there) and size the partitions to the data:
@@ -27,6 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Stream de-duplication keeps state per posting key; RocksDB holds
+               # it off the JVM heap, so large state does not stress executors.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
