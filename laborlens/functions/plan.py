@@ -12,7 +12,14 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows."""
+    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
+
+    Meant for tables read from storage (lookups, dictionaries), which are cheap
+    to count. A table derived from large inputs (an aggregate of the fact rows)
+    is joined plainly instead: counting it here would run its whole lineage a
+    second time, while adaptive execution measures it once materialised and
+    broadcasts it only if it is small.
+    """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -35,7 +42,7 @@ def rank_desc(df: DataFrame, value: str, name: str, dense: bool = False) -> Data
     else:
         before = F.sum("_k").over(w.rowsBetween(Window.unboundedPreceding, -1))
         r = F.coalesce(before, F.lit(0)) + F.lit(1)
-    ranks = broadcast_bounded(hist.select("_v", r.cast("int").alias(name)))
+    ranks = hist.select("_v", r.cast("int").alias(name))
     return df.join(ranks, df[value].eqNullSafe(ranks["_v"])).drop("_v")
 
 

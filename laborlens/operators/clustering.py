@@ -36,9 +36,10 @@ def skill_incidence(postings: DataFrame) -> DataFrame:
     the number of postings listing the skill repeated on each of its rows."""
     pairs = explode_skills(postings).dropDuplicates(["job_id", "skill"])
     per_skill = pairs.groupBy("skill").agg(F.count(F.lit(1)).alias("postings"))
-    # One row per distinct skill name: broadcast when that is proven small, so the
-    # (possibly skewed) incidence rows are never shuffled by skill.
-    return pairs.join(broadcast_bounded(per_skill), "skill").select("job_id", "skill", "postings")
+    # One row per distinct skill name: adaptive execution broadcasts it once its
+    # measured size is small, so the (possibly skewed) incidence rows are read
+    # locally instead of being gathered by skill.
+    return pairs.join(per_skill, "skill").select("job_id", "skill", "postings")
 
 
 def skill_cooccurrence_matrix(incidence: DataFrame) -> DataFrame:

@@ -191,7 +191,7 @@ def trending_skills(postings: DataFrame, min_postings: int = 10) -> DataFrame:
                         .alias("skill"))
            .groupBy("month", "skill").agg(F.count(F.lit(1)).alias("_c")))
     y = F.lit(100.0) * F.col("_c") / F.col("_t")
-    sums = (per.join(broadcast_bounded(months), "month")
+    sums = (per.join(months, "month")
             .groupBy("skill")
             .agg(F.sum("_c").alias("postings"), F.sum(y).alias("_sy"), F.sum(y * F.col("_x")).alias("_sxy"),
                  F.sum(y * y).alias("_syy"))

@@ -100,7 +100,7 @@ def city_job_counts(listings: DataFrame) -> DataFrame:
     position = F.row_number().over(Window.partitionBy("job_count").orderBy(F.asc("city"), F.asc_nulls_last("state")))
     running = (F.col("_before") + F.col("job_count") * F.col("_pos")).cast("bigint")
     return (groups.withColumn("_pos", position)
-            .join(broadcast_bounded(ranks), "job_count")
+            .join(ranks, "job_count")
             .withColumn("running_total", running)
             .select("city", "state", "job_count", "city_rank", "running_total",
                     F.round(pct(F.col("running_total"), F.col("_total")), 1).alias("cumulative_pct")))
