@@ -149,9 +149,13 @@ def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int,
     centers = {(r["run"], r["cluster"]): list(r["values"]) for r in init.collect()}
 
     def assign(current):
-        rows = [(run, c, vals) for (run, c), vals in sorted(current.items())]
-        cdf = (spark.createDataFrame(rows, "run int, cluster int, values array<double>")
-               .groupBy("run").agg(F.collect_list(F.struct("cluster", "values")).alias("centers")))
+        # The centres are grouped per start here, where they already are, so
+        # an iteration needs no shuffle before its assignment step.
+        per_run: dict[int, list] = {}
+        for (run, c), vals in sorted(current.items()):
+            per_run.setdefault(run, []).append((c, vals))
+        cdf = spark.createDataFrame(sorted(per_run.items()),
+                                    "run int, centers array<struct<cluster: int, values: array<double>>>")
         nearest = F.array_min(F.transform("centers", lambda c: F.struct(
             _sq_dist(F.col("values"), c["values"]).alias("d"), c["cluster"].alias("cluster"))))
         return (pts.join(F.broadcast(cdf), how="cross")
