@@ -11,7 +11,7 @@ boundary regex, and the text is dropped before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.columns import skill_items
@@ -180,13 +180,14 @@ def trending_skills(postings: DataFrame, min_postings: int = 10) -> DataFrame:
     month = F.trunc(F.to_date("posted_at"), "month")
     dated = postings.where(F.col("posted_at").isNotNull())
     totals = dated.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("_t"))
-    first, = scalars(totals, F.min("month"))
-    months = totals.select("month", "_t", F.months_between("month", F.lit(first)).cast("double").alias("_x"))
-    m, x_mean, sxx = scalars(months, F.count(F.lit(1)), F.avg("_x"), F.var_pop("_x") * F.count(F.lit(1)))
-    schema = ("skill string, postings bigint, months bigint, avg_share_pct double, "
-              "slope_pct_per_month double, r2 double, trend_rank int")
-    if not m:
-        return postings.sparkSession.createDataFrame([], schema)
+    # The month statistics are windows over the few monthly rows, inside the
+    # plan, so no separate pass over the postings computes them first.
+    every = Window.partitionBy()
+    x = F.months_between("month", F.min("month").over(every)).cast("double")
+    months = (totals.withColumn("_x", x)
+              .withColumn("_m", F.count(F.lit(1)).over(every))
+              .withColumn("_xm", F.avg("_x").over(every))
+              .withColumn("_sxx", F.var_pop("_x").over(every) * F.col("_m")))
     per = (dated.select(month.alias("month"), F.explode(F.array_distinct(skill_items("extracted_skills")))
                         .alias("skill"))
            .groupBy("month", "skill").agg(F.count(F.lit(1)).alias("_c")))
@@ -194,14 +195,17 @@ def trending_skills(postings: DataFrame, min_postings: int = 10) -> DataFrame:
     sums = (per.join(months, "month")
             .groupBy("skill")
             .agg(F.sum("_c").alias("postings"), F.sum(y).alias("_sy"), F.sum(y * F.col("_x")).alias("_sxy"),
-                 F.sum(y * y).alias("_syy"))
+                 F.sum(y * y).alias("_syy"), F.first("_m").alias("_m"), F.first("_xm").alias("_xm"),
+                 F.first("_sxx").alias("_sxx"))
             .where(F.col("postings") >= min_postings))
-    sxy = F.col("_sxy") - F.lit(x_mean) * F.col("_sy")
-    syy = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.lit(float(m))
-    slope = F.lit(None).cast("double") if not sxx else sxy / F.lit(sxx)
-    r2 = F.when((F.lit(sxx or 0.0) > 0) & (syy > 1e-12), sxy * sxy / (F.lit(sxx or 1.0) * syy))
-    fits = sums.select("skill", "postings", F.lit(m).cast("bigint").alias("months"),
-                       (F.col("_sy") / F.lit(float(m))).alias("avg_share_pct"),
+    m = F.col("_m").cast("double")
+    sxy = F.col("_sxy") - F.col("_xm") * F.col("_sy")
+    syy = F.col("_syy") - F.col("_sy") * F.col("_sy") / m
+    has_spread = F.col("_sxx") > 0
+    slope = F.when(has_spread, sxy / F.col("_sxx"))
+    r2 = F.when(has_spread & (syy > 1e-12), sxy * sxy / (F.col("_sxx") * syy))
+    fits = sums.select("skill", "postings", F.col("_m").cast("bigint").alias("months"),
+                       (F.col("_sy") / m).alias("avg_share_pct"),
                        slope.alias("slope_pct_per_month"), r2.alias("r2"))
     return rank_desc(fits, "slope_pct_per_month", "trend_rank")
 
