@@ -105,12 +105,14 @@ def regional_hiring_index(listings: DataFrame, ts: str = "posted_at") -> DataFra
     counts = (listings.where(F.col(ts).isNotNull() & F.col("state").isNotNull())
               .groupBy(state.alias("state"), utc_month(ts).alias("month"))
               .agg(F.count(F.lit(1)).alias("n")))
-    (last,) = scalars(counts, F.max("month"))
-    last_c = F.lit(last) if last is not None else F.lit(None).cast("date")
-    bases = counts.groupBy("state").agg(F.min("month").alias("_first"),
-                                         F.min_by("n", "month").alias("base_listings"))
+    # The table's last month is the latest of the states' last months: a window
+    # over one row per state, inside the plan.
+    bases = (counts.groupBy("state")
+             .agg(F.min("month").alias("_first"), F.max("month").alias("_last_here"),
+                  F.min_by("n", "month").alias("base_listings"))
+             .withColumn("_last", F.max("_last_here").over(Window.partitionBy())))
     spine = bases.select("state", "base_listings",
-                         F.explode(F.sequence("_first", last_c, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+                         F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     filled = spine.join(counts, ["state", "month"], "left")
     listings_c = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return filled.select("state", "month", listings_c.alias("listings"),
