@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
@@ -10,6 +11,7 @@ from laborlens.functions.text import default_stop_words
 from laborlens.operators import salaries, text, views
 from laborlens.plans import jobs
 from laborlens.plans.sql_checks import sql_text
+from laborlens.session import checkpoint_dir
 from laborlens.sources import versions
 from laborlens.sources.marts import publish_marts
 from laborlens.sources.tables import read_table, read_tables
@@ -124,3 +126,18 @@ def test_uncommitted_versions_are_ignored_and_never_reused(spark):
     spark.range(5).write.parquet(f"{stopped}/part")
     assert versions.latest(spark, base) == first
     assert versions.next_version(spark, base) not in (first, stopped)
+
+
+class _StandInSession:
+    """Just enough of a session for the shared-folder rule: no folder configured."""
+
+    def __init__(self, master):
+        self.conf = type("Conf", (), {"get": lambda self, key, default=None: default})()
+        self.sparkContext = type("Context", (), {"master": master, "getCheckpointDir": lambda self: None,
+                                                 "setCheckpointDir": lambda self, path: None})()
+
+
+def test_cluster_session_without_shared_folder_is_refused():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_dir(_StandInSession("yarn"))
+    assert os.path.isdir(checkpoint_dir(_StandInSession("local[2]")))
