@@ -1,7 +1,8 @@
 """Small hand-built inputs whose answers are worked out by hand from the rules
 each job states (growth, Pareto, pairs, slicer growth, distinct counts, mean of
-means, quartiles, bins, bigrams, skill extraction, overlap, TF-IDF)."""
+means, quartiles, bins, bigrams, skill extraction, overlap, TF-IDF, trend slope)."""
 
+import datetime
 import math
 
 import pytest
@@ -127,3 +128,19 @@ def test_tfidf_cosines(spark):
            for r in matching.text_similarity(resumes, postings, default_stop_words(spark)).collect()}
     assert set(got) == {1, 2} and math.isclose(got[1], 0.9565, abs_tol=1e-4)
     assert math.isclose(got[2], 0.2361, abs_tol=1e-4)
+
+
+def test_trending_skill_slope(spark):
+    # Three months of two postings each; Sql is listed in 0, 1 and 2 of them.
+    rows = []
+    for month, listed in ((1, 0), (2, 1), (3, 2)):
+        for i in range(2):
+            rows.append({"job_id": month * 10 + i, "posted_at": datetime.datetime(2024, month, 10),
+                         "extracted_skills": "Sql, Excel" if i < listed else "Excel"})
+    postings = _table(spark, schemas.JOB_POSTINGS, rows)
+    got = {r["skill"]: r for r in skills.trending_skills(postings, min_postings=1).collect()}
+    sql, excel = got["Sql"], got["Excel"]
+    assert (sql["postings"], sql["months"], sql["trend_rank"]) == (3, 3, 1)
+    assert sql["avg_share_pct"] == pytest.approx(50.0) and sql["slope_pct_per_month"] == pytest.approx(50.0)
+    assert sql["r2"] == pytest.approx(1.0)
+    assert excel["slope_pct_per_month"] == pytest.approx(0.0) and excel["r2"] is None
