@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.llm import exact_dedup, mixing
+from laborlens.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity, web_archive
 from laborlens.sources.tables import read_table
 
 
@@ -17,3 +17,26 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a mixture in which small sources weigh more than their size."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "source", "mix_tokens", "mix_pass", "mix_block", "mix_order")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of each toxicity category per document, and which ones are toxic."""
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    scored = toxicity.toxic_documents(documents, labels)
+    return scored.select("row.doc_id", *[f"p_{c}" for c in toxicity.CATEGORIES], "toxic")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    return decontamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of each document."""
+    return near_dedup.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages packed into web archives and read back: one row per record."""
+    return web_archive.archived_pages(read_table(spark, folder, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
