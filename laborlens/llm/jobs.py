@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlens.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity, web_archive
+from laborlens.llm import token_counts as counts
 from laborlens.sources.tables import read_table
 
 
@@ -40,3 +43,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """All pages packed into web archives and read back: one row per record."""
     return web_archive.archived_pages(read_table(spark, folder, "pages")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens per document, for the tokenizer in the folder that TOKENIZER_DIR names."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return counts.token_counts(read_table(spark, folder, "documents"), model)
