@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.llm import decontamination, exact_dedup, mixing, near_dedup, toxicity, web_archive
+from laborlens.llm import decontamination, exact_dedup, language_model, mixing, near_dedup, toxicity, web_archive
 from laborlens.llm import token_counts as counts
 from laborlens.sources.tables import read_table
 
@@ -49,3 +49,8 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens per document, for the tokenizer in the folder that TOKENIZER_DIR names."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return counts.token_counts(read_table(spark, folder, "documents"), model)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a model trained on six in seven of them."""
+    return language_model.score_documents(read_table(spark, folder, "documents"))
