@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laborlens.llm import decontamination, exact_dedup, language_model, mixing, near_dedup, toxicity, web_archive
+from laborlens.llm import repeated_passages as passages
 from laborlens.llm import token_counts as counts
 from laborlens.sources.tables import read_table
 
@@ -54,3 +56,9 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is under a model trained on six in seven of them."""
     return language_model.score_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes that occur elsewhere too."""
+    cut = passages.without_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
