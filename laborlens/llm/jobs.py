@@ -20,7 +20,8 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a mixture in which small sources weigh more than their size."""
-    mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
+    sizes = read_table(spark, folder, "documents").select("doc_id", "source", mixing.n_tokens(F.col("text")).alias("n"))
+    mixed = mixing.mix_sources(sizes, tokens=F.col("row.n"))
     return mixed.select("doc_id", "source", "mix_tokens", "mix_pass", "mix_block", "mix_order")
 
 

@@ -54,7 +54,8 @@ def mixing_exponent(sources: DataFrame, max_repeats: float = 2.0, target_entropy
 
 
 def mix_sources(documents: DataFrame, max_repeats: float = 2.0, target_entropy: float | None = None,
-                budget_tokens: int | None = None, block_tokens: int = 1_000_000, seed: int = 0) -> DataFrame:
+                budget_tokens: int | None = None, block_tokens: int = 1_000_000, seed: int = 0,
+                tokens: Column | None = None) -> DataFrame:
     """The documents of a mixture of ``budget_tokens``, once per use.
 
     A source is used in passes over all its documents in one pseudo-random order;
@@ -66,7 +67,8 @@ def mix_sources(documents: DataFrame, max_repeats: float = 2.0, target_entropy:
     Returns the columns of ``documents`` and mix_tokens, mix_pass (0, 1, ...),
     mix_block and mix_order (order within the block). Null sources count as one
     source with an empty name, a text without tokens as one token. Repeated rows
-    are separate documents. No rows give no rows.
+    are separate documents. No rows give no rows. With ``tokens``, an expression over
+    ``row``, documents need no text.
 
     Only per-source and per-bucket totals are gathered by source. The order within
     a source is cut into buckets, so a source with a third of all rows is summed up
@@ -75,7 +77,7 @@ def mix_sources(documents: DataFrame, max_repeats: float = 2.0, target_entropy:
     order = F.xxhash64(F.lit(seed), F.col("row.doc_id"))
     rows = (documents.select(F.struct("*").alias("row"))
             .select("row", F.coalesce("row.source", F.lit("")).alias("source"),
-                    n_tokens(F.col("row.text")).alias("tokens"), order.alias("order"))
+                    (n_tokens(F.col("row.text")) if tokens is None else tokens).alias("tokens"), order.alias("order"))
             .withColumn("bucket", F.shiftrightunsigned("order", 64 - _ORDER_BITS)))
     buckets = stored(rows.groupBy("source", "bucket").agg(F.sum("tokens").alias("tokens")), "mix_buckets")
     sources = stored(buckets.groupBy("source").agg(F.sum("tokens").alias("tokens")), "mix_sources")

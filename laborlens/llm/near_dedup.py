@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from laborlens.llm.components import components
 from laborlens.llm.dart_minhash import mix, signatures
@@ -68,7 +69,7 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["key", "bands"])
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(T.ArrayType(T.LongType()))
 def _run_set(words: pd.Series) -> pd.Series:
     """The distinct runs of a text, in order of their hashes."""
     def runs(words: np.ndarray) -> np.ndarray:
@@ -79,7 +80,7 @@ def _run_set(words: pd.Series) -> pd.Series:
     return words.map(runs)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     """The share of runs that two sets have in common."""
     common = np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(a, b)], dtype=np.float64)

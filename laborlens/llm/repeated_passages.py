@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from laborlens.llm.dart_minhash import mix
 from laborlens.llm.storage import stored
@@ -90,7 +91,7 @@ def _single(length: int):
     return single
 
 
-@F.pandas_udf("n_removed bigint, n_spans bigint, kept binary")
+@F.pandas_udf(T.StructType().add("n_removed", T.LongType()).add("n_spans", T.LongType()).add("kept", T.BinaryType()))
 def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     """Take the bytes of all spans (start, end) out of the texts."""
     out = []
