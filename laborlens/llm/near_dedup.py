@@ -19,6 +19,7 @@ RUN = 5
 SIMILARITY = 0.8
 # At a similarity of 0.8, all bands miss a pair in 1 of 2,800 cases.
 BANDS, ROWS = 20, 5
+_AT_ONCE = 500  # texts whose darts are in memory together
 
 
 def _text_key(text: Column) -> Column:
@@ -46,7 +47,8 @@ def _short(words: np.ndarray) -> np.uint64:
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, words) -> (key, bands): one hash for each band of the signature."""
-    for batch in batches:
+    parts = (batch.slice(i, _AT_ONCE) for batch in batches for i in range(0, batch.num_rows, _AT_ONCE))
+    for batch in parts:
         lists, n = batch.column("words"), batch.num_rows
         ends = np.asarray(lists.offsets, dtype=np.int64)
         words = np.asarray(lists.values).view(np.uint64)[:ends[-1]]
