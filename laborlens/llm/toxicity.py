@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.llm.storage import stored
@@ -14,17 +17,17 @@ from laborlens.llm.storage import stored
 # The labelled categories in the order in which the chain predicts them.
 CATEGORIES = ("quality", "toxic")
 MAX_LABELLED = 20_000
-WORDS_PER_CATEGORY = 1_000
+WORDS_PER_CATEGORY = 700
 FOLDS = 3
 _STEM = 4
+_STEPS, _RATE, _SHRINK = 150, 0.1, 1e-4
 
 
-def _words(text: Column) -> Column:
-    """The distinct words of a text, and their first letters as ``abcd*``: insults
-    are inflected and compounded, so that a word itself may be new."""
-    words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+"))
-    long = F.filter(words, lambda w: F.length(w) > _STEM)
-    return F.concat(words, F.array_distinct(F.transform(long, lambda w: F.concat(F.substring(w, 1, _STEM), F.lit("*")))))
+def words(text: str | None) -> set[str]:
+    """The words of a text, and their first letters as ``abcd*``: insults are inflected
+    and compounded, so that a word itself may be new."""
+    found = set(re.findall(r"[^\W\d_]+", (text or "").lower()))
+    return found | {w[:_STEM] + "*" for w in found if len(w) > _STEM}
 
 
 def telling_words(rows: DataFrame, categories: tuple[str, ...], n: int) -> list[str]:
@@ -32,11 +35,22 @@ def telling_words(rows: DataFrame, categories: tuple[str, ...], n: int) -> list[
     standard errors, between its two classes (ties by word). Empty where a
     category has one class only."""
     total, *ones = rows.agg(F.count(F.lit(1)), *[F.sum(c) for c in categories]).first()
-    if not all(0 < k < total for k in map(float, (k or 0 for k in ones))):
+    if not all(0 < (k or 0) < total for k in ones):
         return []
-    counts = stored(rows.select(*categories, F.explode("words").alias("word")).where("word != ''")
-                    .groupBy("word").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories])
-                    .where("n > 2"), "toxicity_counts")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per word, in how many texts of a task it is, in all and by category."""
+        found = [Counter() for _ in range(len(categories) + 1)]
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for counter, counts in zip(found, (1, *[row[c] for c in categories])):
+                if counts:
+                    counter.update(words(row["text"]))
+        yield pa.RecordBatch.from_pydict({"word": list(found[0]), "n": list(found[0].values())} | {
+            c: [counter[w] for w in found[0]] for c, counter in zip(categories, found[1:])})
+
+    schema = "word string, n bigint, " + ", ".join(f"`{c}` bigint" for c in categories)
+    counts = stored(rows.select("text", *categories).mapInArrow(count, schema).groupBy("word")
+                    .agg(*[F.sum(c).alias(c) for c in ("n", *categories)]), "toxicity_counts")
     found: set[str] = set()
     for c, k in zip(categories, ones):
         share = F.col("n") / F.lit(total)
@@ -46,33 +60,36 @@ def telling_words(rows: DataFrame, categories: tuple[str, ...], n: int) -> list[
     return sorted(found)
 
 
-def _with_probability(model: Model, earlier: list[str], category: str, rows: DataFrame) -> DataFrame:
-    """``rows`` with p_<category>; the model sees the words and the ``earlier`` probabilities."""
-    scored = model.transform(_inputs(earlier, rows))
-    return (scored.withColumn(f"p_{category}", vector_to_array("chain_p")[1])
-            .drop("chain_x", "chain_p", "chain_raw", "chain_class"))
+def _probability(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def _inputs(earlier: list[str], rows: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=["chain_counts", *[f"p_{c}" for c in earlier]], outputCol="chain_x").transform(rows)
+def regression(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression of ``y`` on the columns of ``x``; the last is the constant."""
+    w = np.zeros(x.shape[1] + 1, dtype=np.float32)
+    w[-1] = np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3))
+    m, v = np.zeros_like(w), np.zeros_like(w)
+    for step in range(1, _STEPS + 1):
+        miss = (_probability(x @ w[:-1] + w[-1]) - y).astype(np.float32) / len(y)
+        slope = np.append(miss @ x + _SHRINK * w[:-1], miss.sum())
+        m += 0.1 * (slope - m)
+        v += 0.001 * (slope * slope - v)
+        w = w - _RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+    return w
 
 
 class Chain:
-    """A fitted chain: the vocabulary and one linear model per category, in order."""
-
-    def __init__(self, vocabulary: list[str], models: dict[str, Model]):
-        self.vocabulary, self.models = vocabulary, models
+    """Fitted weights per category: the words', the earlier categories', the constant."""
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """``documents`` with the probability p_<category> of each category."""
-        rows = self.counted(documents.select(F.struct("*").alias("row"), _words(F.col("text")).alias("words")))
-        for i, (category, model) in enumerate(self.models.items()):
-            rows = _with_probability(model, list(self.models)[:i], category, rows)
-        return rows.select("row", *[f"p_{c}" for c in self.models])
+    def __init__(self, vocabulary: list[str], weights: list[np.ndarray]):
+        self.places, self.weights = {w: i for i, w in enumerate(vocabulary)}, weights
 
-    def counted(self, rows: DataFrame) -> DataFrame:
-        vectors = CountVectorizerModel.from_vocabulary(self.vocabulary, "words", "chain_counts")
-        return vectors.setBinary(True).transform(rows).drop("words")
+    def predict(self, text: str | None) -> list[float]:
+        at, found = [self.places[w] for w in words(text) & self.places.keys()], []
+        for w in self.weights:
+            score = w[at].sum() + w[len(self.places):-1] @ np.array(found, dtype=np.float32) + w[-1]
+            found.append(float(_probability(score)))
+        return found
 
 
 def fit_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES,
@@ -82,47 +99,53 @@ def fit_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ..
 
     A later category learns from probabilities of the earlier ones given by models
     that have not seen the row. None where the rows don't tell the categories apart.
+    Spark's driver gets the places of telling words in these rows, not their texts.
     """
     usable = labels.where(" AND ".join(f"{c} IN (0, 1)" for c in categories)).dropDuplicates(["doc_id"])
-    sample = (usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-              .select("doc_id", *[F.col(c).cast("double").alias(c) for c in categories],
-                      F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(folds)).alias("fold")))
-    texts = documents.select("doc_id", _words(F.col("text")).alias("words"))
-    rows = stored(texts.join(F.broadcast(sample), "doc_id"), "toxicity_words")
+    sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).select("doc_id", *categories)
+
+    rows = stored(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxicity_sample")
     vocabulary = telling_words(rows, categories, WORDS_PER_CATEGORY)
     if not vocabulary:
         return None
-    chain = Chain(vocabulary, {})
-    rows = stored(chain.counted(rows).repartition(4), "toxicity_sample")
-    regression = LogisticRegression(featuresCol="chain_x", maxIter=30, regParam=1e-4, standardization=False,
-                                    probabilityCol="chain_p", rawPredictionCol="chain_raw",
-                                    predictionCol="chain_class")
-    for i, category in enumerate(categories):
-        earlier, fit = list(categories[:i]), regression.copy({regression.labelCol: category}).fit
-        if i + 1 < len(categories):
-            unseen = [_with_probability(fit(_inputs(earlier, rows.where(F.col("fold") != k))), earlier, category,
-                                        rows.where(F.col("fold") == k)) for k in range(folds)]
-        chain.models[category] = fit(_inputs(earlier, rows))
-        if i + 1 < len(categories):
-            rows = unseen[0]
-            for part in unseen[1:]:
-                rows = rows.unionByName(part)
-            rows = stored(rows, "toxicity_sample")
-    return chain
+    places = {w: i for i, w in enumerate(vocabulary)}
+
+    @F.pandas_udf("array<int>")
+    def located(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: [places[w] for w in words(t) & places.keys()])
+
+    table = rows.select("doc_id", *categories, located("text").alias("at")).toArrow().sort_by("doc_id")
+    x = np.zeros((len(table), len(vocabulary) + len(categories) - 1), dtype=np.float32)
+    for i, at in enumerate(table.column("at")):
+        x[i, at.values.to_numpy()] = 1
+    fold, weights = np.arange(len(x)) % folds, []
+    for k, category in enumerate(categories):
+        y, width = table.column(category).to_numpy().astype(np.float32), len(vocabulary) + k
+        if k + 1 < len(categories):
+            for f in range(folds):
+                w = regression(x[fold != f, :width], y[fold != f])
+                x[fold == f, width] = _probability(x[fold == f, :width] @ w[:-1] + w[-1])
+        weights.append(regression(x[:, :width], y))
+    return Chain(vocabulary, weights)
 
 
 def toxic_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``documents`` as column ``row``, the probability of each category and ``toxic``.
+    """``documents`` as column ``row``, the probability p_<category> of each category and ``toxic``.
 
     A document is toxic where the chain's last category reaches ``threshold``. Null
     texts count as empty. Where nothing can be learned (no labels, one class),
     probabilities are null and no document is toxic.
     """
     chain = fit_chain(documents, labels)
-    if chain is None:
-        missing = [F.lit(None).cast("double").alias(f"p_{c}") for c in CATEGORIES]
-        return documents.select(F.struct("*").alias("row"), *missing, F.lit(False).alias("toxic"))
-    return chain.score(documents).withColumn("toxic", F.col(f"p_{CATEGORIES[-1]}") >= threshold)
+
+    @F.pandas_udf("array<double>")
+    def predict(texts: pd.Series) -> pd.Series:
+        return texts.map(chain.predict)
+
+    found = F.lit(None).cast("array<double>") if chain is None else predict("text")
+    scored = documents.select(F.struct("*").alias("row"), found.alias("p"))
+    return scored.select("row", *[F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(CATEGORIES)],
+                         F.coalesce(F.col("p")[len(CATEGORIES) - 1] >= threshold, F.lit(False)).alias("toxic"))
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
