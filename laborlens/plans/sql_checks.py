@@ -17,6 +17,11 @@ def sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
+def needs_stop_words(name: str) -> bool:
+    """Whether a job's statement can only be given together with the stop-word list."""
+    return "{stop_words}" in (resources.files("laborlens.operators") / "sql" / f"{name}.sql").read_text()
+
+
 def sql_text(name: str, stop_words: list[str] | None = None) -> str:
     """The statement for job ``name``, with the stop-word list filled in when used."""
     text = (resources.files("laborlens.operators") / "sql" / f"{name}.sql").read_text()
