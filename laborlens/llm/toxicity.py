@@ -31,7 +31,7 @@ def words(text: str | None) -> set[str]:
 
 
 def telling_words(rows: DataFrame, categories: tuple[str, ...], n: int) -> list[str]:
-    """For each category, the ``n`` words whose share of documents differs most, in
+    """For each category, the ``n`` words, of those in three texts or more, whose share of documents differs most, in
     standard errors, between its two classes (ties by word). Empty where a
     category has one class only."""
     total, *ones = rows.agg(F.count(F.lit(1)), *[F.sum(c) for c in categories]).first()
@@ -42,15 +42,16 @@ def telling_words(rows: DataFrame, categories: tuple[str, ...], n: int) -> list[
         """Per word, in how many texts of a task it is, in all and by category."""
         found = [Counter() for _ in range(len(categories) + 1)]
         for row in (row for batch in batches for row in batch.to_pylist()):
+            own = words(row["text"])
             for counter, counts in zip(found, (1, *[row[c] for c in categories])):
                 if counts:
-                    counter.update(words(row["text"]))
+                    counter.update(own)
         yield pa.RecordBatch.from_pydict({"word": list(found[0]), "n": list(found[0].values())} | {
             c: [counter[w] for w in found[0]] for c, counter in zip(categories, found[1:])})
 
     schema = "word string, n bigint, " + ", ".join(f"`{c}` bigint" for c in categories)
     counts = stored(rows.select("text", *categories).mapInArrow(count, schema).groupBy("word")
-                    .agg(*[F.sum(c).alias(c) for c in ("n", *categories)]), "toxicity_counts")
+                    .agg(*[F.sum(c).alias(c) for c in ("n", *categories)]).where("n > 2"), "toxicity_counts")
     found: set[str] = set()
     for c, k in zip(categories, ones):
         share = F.col("n") / F.lit(total)
