@@ -20,7 +20,7 @@ MAX_LABELLED = 20_000
 WORDS_PER_CATEGORY = 700
 FOLDS = 3
 _STEM = 4
-_STEPS, _RATE, _SHRINK = 150, 0.1, 1e-4
+_STEPS, _RATE = 150, 0.1
 
 
 def words(text: str | None) -> set[str]:
@@ -66,13 +66,14 @@ def _probability(score: np.ndarray) -> np.ndarray:
 
 
 def regression(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression of ``y`` on the columns of ``x``; the last is the constant."""
+    """Weights of a logistic regression of ``y`` on the columns of ``x``; the last is the
+    constant. The others have a normal prior of variance 1."""
     w = np.zeros(x.shape[1] + 1, dtype=np.float32)
     w[-1] = np.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3))
     m, v = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, _STEPS + 1):
         miss = (_probability(x @ w[:-1] + w[-1]) - y).astype(np.float32) / len(y)
-        slope = np.append(miss @ x + _SHRINK * w[:-1], miss.sum())
+        slope = np.append(miss @ x + w[:-1] / len(y), miss.sum())
         m += 0.1 * (slope - m)
         v += 0.001 * (slope * slope - v)
         w = w - _RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
