@@ -138,8 +138,10 @@ def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     every = F.array(F.struct(F.col("first").alias("start"), (F.col("last") + length).alias("end")))
     some = F.transform("places", lambda p: F.struct((F.col("first") + p).alias("start"),
                                                     (F.col("first") + p + length).alias("end")))
-    found = (groups.join(kinds.select("anchor", "whole", "n"), ["anchor", "whole"])
-             .join(places, ["anchor", "whole"], "left")
+    # Only recurring groups are looked up, in one join, which Spark splits where a passage is very common.
+    recurring = stored(kinds.select("anchor", "whole", "n").join(places, ["anchor", "whole"], "left")
+                       .where("n > 1 OR places IS NOT NULL"), "passage_places")
+    found = (groups.join(recurring, ["anchor", "whole"])
              .select("key", F.explode(F.when(F.col("n") > 1, every).otherwise(some)).alias("span")))
     spans = found.groupBy("key").agg(F.collect_set("span").alias("spans"))
     cut = _cut(F.col("text"), F.col("spans"))
