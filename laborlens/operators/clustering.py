@@ -26,10 +26,6 @@ from laborlens.functions.plan import broadcast_bounded, scalars
 from laborlens.operators.skills import explode_skills
 from laborlens.session import checkpoint_dir
 
-# Largest skill vocabulary for which the dense skill-by-skill matrices are
-# built; beyond it the profile matrix itself (|S|^2 rows) is the wrong tool.
-MAX_SKILLS = 20_000
-
 
 def skill_incidence(postings: DataFrame) -> DataFrame:
     """(job_id, skill, postings): one row per distinct listed (posting, skill), with
@@ -55,12 +51,7 @@ def skill_cooccurrence_matrix(incidence: DataFrame) -> DataFrame:
 
 def _skill_grid(skills: DataFrame) -> DataFrame:
     """(skill, feature) for every ordered pair of skills, diagonal included."""
-    (n,) = scalars(skills, F.count(F.lit(1)))
-    if n > MAX_SKILLS:
-        raise ValueError(f"{n} distinct skills: too many for a dense skill-by-skill profile")
-    features = F.broadcast(skills.agg(F.collect_list("skill").alias("features")))
-    return (skills.join(features, how="cross")
-            .select("skill", F.explode("features").alias("feature")))
+    return skills.crossJoin(skills.select(F.col("skill").alias("feature")))
 
 
 def skill_profiles(incidence: DataFrame, matrix: DataFrame) -> DataFrame:
@@ -94,7 +85,7 @@ def skill_vectors(features: DataFrame) -> DataFrame:
 
 def _distances(vectors: DataFrame) -> DataFrame:
     """(s1, s2, d): Euclidean distance between every two skill vectors."""
-    right = broadcast_bounded(vectors.select(F.col("skill").alias("s2"), F.col("values").alias("v2")), MAX_SKILLS)
+    right = broadcast_bounded(vectors.select(F.col("skill").alias("s2"), F.col("values").alias("v2")))
     sq = F.aggregate(F.zip_with("values", "v2", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda a, b: a + b)
     return (vectors.select(F.col("skill").alias("s1"), "values").join(right, how="cross")
             .select("s1", "s2", F.sqrt(sq).alias("d")))
@@ -122,8 +113,7 @@ def _sq_dist(a, b):
     return F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, v: s + v)
 
 
-def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int,
-                  max_iter: int = 300) -> tuple[list[tuple[int, int, int, float, int]], DataFrame]:
+def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int) -> tuple[list[tuple[int, int, int, float, int]], DataFrame]:
     """Lloyd's k-means for every (k, start) at once, as DataFrame jobs.
 
     Start ``r`` of ``k`` seeds its centres with the first ``k`` skills in the
@@ -131,8 +121,10 @@ def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int,
     all starts (bounded by starts x k x features, not by the data), assigns every
     skill vector to its nearest centre per start in one array expression, and
     averages the members of each cluster with a grouped aggregate, all in one
-    job per iteration. Iteration stops when no centre moves (so no assignment
-    changes); a cluster that loses every member keeps its centre.
+    job per iteration. Iteration stops when an assignment of all starts recurs: then
+    no skill changes its cluster any more. Members are compared, not centres, whose last
+    digits depend on the order of sums. A cluster that loses every member moves to the
+    skill farthest from its own centre.
 
     Only centres and per-cluster costs reach the driver. Returns ``(runs,
     assignment)``: ``runs`` lists ``(run, k, seed, inertia, non_empty_clusters)``
@@ -164,30 +156,38 @@ def kmeans_starts(vectors: DataFrame, ks: list[int], restarts: int, seed: int,
 
     cost: dict[int, float] = {}
     used: dict[int, int] = {}
-    for _ in range(max_iter):
+    seen: set[frozenset] = set()
+    while True:
         # One job per iteration: assignment and the new means of every start.
         means = (assign(centers)
                  .groupBy("run", "cluster")
-                 .agg(Summarizer.mean(array_to_vector("values")).alias("m"), F.sum("d").alias("d"))
-                 .select("run", "cluster", vector_to_array("m").alias("m"), "d").collect())
-        cost, used = {}, {}
-        moved = False
+                 .agg(Summarizer.mean(array_to_vector("values")).alias("m"), F.sum("d").alias("d"),
+                      F.bit_xor(F.xxhash64("skill")).alias("members"),
+                      F.max(F.struct("d", "skill", "values")).alias("far"))
+                 .select("run", "cluster", vector_to_array("m").alias("m"), "d", "members", "far").collect())
+        cost, used, far = {}, {}, {}
         for r in means:
             cost[r["run"]] = cost.get(r["run"], 0.0) + r["d"]
             used[r["run"]] = used.get(r["run"], 0) + 1
-            key, new = (r["run"], r["cluster"]), list(r["m"])
-            if centers[key] != new:
-                moved = True
-            centers[key] = new
-        if not moved:
+            far.setdefault(r["run"], []).append(r["far"])
+        state = frozenset((r["run"], r["cluster"], r["members"]) for r in means)
+        if state in seen:
             break
+        seen.add(state)
+        filled = {(r["run"], r["cluster"]): list(r["m"]) for r in means}
+        for run, cluster in sorted(centers.keys() - filled.keys()):
+            far[run].sort(key=lambda f: (f["d"], f["skill"]))
+            if far[run] and far[run][-1]["d"] > 0:
+                filled[run, cluster] = list(far[run].pop()["values"])
+        centers |= filled
     summary = [(run, k, s, cost[run], used[run]) for run, k, s in runs]
     return summary, assign(centers).select("run", "skill", "cluster")
 
 
 def _scan(features: DataFrame, restarts: int = 10, seed: int = 42, max_k: int = 7):
-    """Run k-means for each candidate k, keep the lowest-inertia start among those
-    with k non-empty clusters, and score every kept partition by its silhouette.
+    """Run k-means for each candidate k, keep the start with the lowest inertia (one with
+    an empty cluster only if all have one, as with fewer than k different profiles), and
+    score every kept partition by its silhouette.
     Returns (vectors, scores, assignment, inertia)."""
     spark = features.sparkSession
     # Every k-means iteration reads the vectors: a reliable checkpoint in the
@@ -200,19 +200,16 @@ def _scan(features: DataFrame, restarts: int = 10, seed: int = 42, max_k: int =
         raise ValueError(f"silhouette scan needs at least 4 skills, got {n}")
     ks = list(range(2, min(max_k, n - 2) + 1))
     summary, by_run = kmeans_starts(vectors, ks, restarts, seed)
-    best: dict[int, tuple[float, int, int]] = {}
+    best: dict[int, tuple[int, float, int, int]] = {}
     for run, k, s, inertia, non_empty in summary:
-        if non_empty < k:
-            continue
-        if k not in best or (inertia, s) < best[k][:2]:
-            best[k] = (inertia, s, run)
-    kept = F.broadcast(spark.createDataFrame([(run, k) for k, (_, _, run) in sorted(best.items())],
+        best[k] = min(best.get(k, (k, inertia, s, run)), (k - non_empty, inertia, s, run))
+    kept = F.broadcast(spark.createDataFrame([(run, k) for k, (*_, run) in sorted(best.items())],
                                              "run int, k int"))
     assignment = by_run.join(kept, "run").select("k", "skill", "cluster").cache()
     distances = _distances(vectors).cache()
     per_skill = silhouettes(distances, assignment)
     scores = per_skill.groupBy("k").agg(F.avg("s").alias("silhouette"))
-    inertia = {k: float(best[k][0]) for k in best}
+    inertia = {k: float(best[k][1]) for k in best}
     return vectors, scores, assignment, inertia
 
 

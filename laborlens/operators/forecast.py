@@ -42,12 +42,13 @@ def _with_future(means: DataFrame, by: list[str], horizon: int) -> DataFrame:
 
 
 def _r2(actual: Column, fitted: Column, by: list[str]) -> Column:
-    """1 - SS_res / SS_tot over the observed years of each series; NULL when SS_tot is 0."""
+    """1 - SS_res / SS_tot over the observed years of each series; NULL when they are all equal."""
     w = Window.partitionBy(*by)
     ss_res = F.sum((actual - fitted) * (actual - fitted)).over(w)
     mean = F.avg(actual).over(w)
     ss_tot = F.sum((actual - mean) * (actual - mean)).over(w)
-    return F.when(ss_tot > 0, F.lit(1.0) - ss_res / ss_tot)
+    # The mean of equal values can be off by a rounding step, so constancy is not read from SS_tot.
+    return F.when(F.min(actual).over(w) < F.max(actual).over(w), F.lit(1.0) - ss_res / ss_tot)
 
 
 def linear_forecast(salaries: DataFrame, horizon: int = 2, by: Sequence[str] = ()) -> DataFrame:
@@ -72,16 +73,21 @@ def skill_demand_forecast(postings: DataFrame, horizon: int = 2, min_years: int
     """Straight-line forecast of yearly mentions of each listed tool skill.
 
     Mentions are skill-list items per UTC posting year (repeats counted, as in
-    the skill lists); a skill needs mentions in ``min_years`` years. Output per
-    skill and year: actual mentions, fitted or projected mentions, R squared.
+    the skill lists); a skill needs mentions in ``min_years`` years. Every year from
+    the first to the last of the postings counts, with 0 where a skill is not listed.
+    Output per skill and year: actual mentions, fitted or projected mentions, R squared.
     Counting is one grouped aggregate on (skill, year), reduced map-side.
     """
     counts = (postings.select(F.explode(skill_items("extracted_skills")).alias("skill"),
                               F.year("posted_at").alias("work_year"))
               .groupBy("skill", "work_year").agg(F.count(F.lit(1)).cast("double").alias("actual")))
-    enough = (counts.groupBy("skill").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= min_years).select("skill"))
-    return _linear_from_means(counts.join(enough, "skill", "left_semi"), ["skill"], horizon)
+    counts = counts.where("work_year IS NOT NULL")
+    span = postings.agg(F.min(F.year("posted_at")).alias("_from"), F.max(F.year("posted_at")).alias("_to"))
+    enough = counts.groupBy("skill").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_years)
+    years = enough.crossJoin(F.broadcast(span)).select("skill", F.explode(F.sequence("_from", "_to")).alias("work_year"))
+    filled = (years.join(counts, ["skill", "work_year"], "left")
+              .select("skill", "work_year", F.coalesce("actual", F.lit(0.0)).alias("actual")))
+    return _linear_from_means(filled, ["skill"], horizon)
 
 
 def forecast_by_level(salaries: DataFrame, horizon: int = 2) -> DataFrame:
@@ -141,6 +147,8 @@ def naive_forecast(salaries: DataFrame, horizon: int = 2, by: Sequence[str] = ()
 # Smoothing parameters searched for both the level (alpha) and the trend (beta):
 # 0.1, 0.2, ..., 0.9.
 _GRID_STEPS = range(1, 10)
+# Rounding of a squared error, relative to the square of the largest value.
+_TIE = 1e-14
 
 
 def _holt_fold(ys: Column, alpha: Column, beta: Column) -> Column:
@@ -171,7 +179,8 @@ def _holt_fold(ys: Column, alpha: Column, beta: Column) -> Column:
 def smoothing_forecast(salaries: DataFrame, horizon: int = 2) -> DataFrame:
     """Holt's linear method on the yearly means of all rows ('ALL') and of each
     of EN, MI, SE, EX, with alpha and beta chosen from a 0.1..0.9 grid by the
-    least squared one-step error over t >= 3 (ties: smaller alpha, then beta).
+    least squared one-step error over t >= 3 (ties: smaller alpha, then beta; errors
+    that differ by rounding only are ties).
 
     Each series is a short array of yearly means (one element per year), so it
     is collected per series; the 81-point grid is a fixed-size broadcast.
@@ -190,9 +199,11 @@ def smoothing_forecast(salaries: DataFrame, horizon: int = 2) -> DataFrame:
         .select((F.col("ia") / 10.0).alias("alpha"), (F.col("ic") / 10.0).alias("beta")))
     fits = (series.crossJoin(grid)
             .withColumn("fit", _holt_fold(F.col("ys"), F.col("alpha"), F.col("beta"))))
-    best = (fits.groupBy("series")
-            .agg(F.min_by(F.struct("years", "ys", "alpha", "beta", "fit"),
-                          F.struct(F.col("fit.sse"), F.col("alpha"), F.col("beta"))).alias("w"))
+    rounding = F.lit(_TIE) * F.pow(F.array_max(F.transform("ys", F.abs)), 2)
+    least = F.min("fit.sse").over(Window.partitionBy("series"))
+    best = (fits.withColumn("_least", least).where(F.col("fit.sse") <= F.col("_least") + rounding)
+            .groupBy("series")
+            .agg(F.min_by(F.struct("years", "ys", "alpha", "beta", "fit"), F.struct("alpha", "beta")).alias("w"))
             .select("series", "w.*"))
     observed = best.select(
         "series", "alpha", "beta",

@@ -4,7 +4,7 @@ the skill lists attached to postings.
 Skill extraction is a join, not a loop over terms. Every dictionary term is
 keyed by its first run of ``[a-z0-9]`` characters; a term can only occur in a
 text where that run occurs as a whole run of the text, so each text is exploded
-into its distinct runs and equi-joined to the (broadcast) dictionary. Only the
+into those of its runs that begin a term and equi-joined to the (broadcast) dictionary. Only the
 few candidate (text, term) pairs that survive are confirmed with the exact
 boundary regex, and the text is dropped before anything is shuffled.
 """
@@ -53,6 +53,17 @@ def _term_keys(dictionary: DataFrame) -> DataFrame:
             .withColumn("single", F.col("t") == F.col("first_run")))
 
 
+def _term_runs(docs: DataFrame, keyed: DataFrame, key: str, text: str, explode=F.explode) -> DataFrame:
+    """(key, _low, run): each lower-cased text beside those of its distinct runs that begin a term.
+
+    Other runs are dropped before the explode, which copies the text once per run.
+    """
+    low = F.lower(F.coalesce(F.col(text), F.lit("")))
+    first = F.broadcast(keyed.agg(F.collect_set("first_run").alias("_first")))
+    runs = F.array_intersect(F.regexp_extract_all(low, F.lit(_RUN), 0), F.col("_first"))
+    return docs.crossJoin(first).select(F.col(key), low.alias("_low"), explode(runs).alias("run"))
+
+
 def extract_skills(docs: DataFrame, dictionary: DataFrame, key: str = "job_id",
                    text: str = "description") -> DataFrame:
     """(key, skills): sorted distinct canonical skills whose terms occur in the text.
@@ -63,8 +74,7 @@ def extract_skills(docs: DataFrame, dictionary: DataFrame, key: str = "job_id",
     terms = _term_keys(dictionary)
     keyed = broadcast_bounded(terms.where(F.col("first_run") != ""))
     low = F.lower(F.coalesce(F.col(text), F.lit("")))
-    runs = docs.select(F.col(key), low.alias("_low"),
-                       F.explode_outer(F.array_distinct(F.regexp_extract_all(low, F.lit(_RUN), 0))).alias("run"))
+    runs = _term_runs(docs, keyed, key, text, F.explode_outer)
     hits = runs.join(keyed, runs["run"] == keyed["first_run"], "left")
     confirmed = F.when(F.col("single") | F.regexp_like(F.col("_low"), F.col("pattern")), F.col("skill"))
     found = hits.select(key, confirmed.alias("skill"))
@@ -92,8 +102,7 @@ def mentioning(docs: DataFrame, dictionary: DataFrame, key: str = "job_id",
     terms = _term_keys(dictionary)
     keyed = broadcast_bounded(terms.where(F.col("first_run") != ""))
     low = F.lower(F.coalesce(F.col(text), F.lit("")))
-    runs = docs.select(F.col(key), low.alias("_low"),
-                       F.explode(F.array_distinct(F.regexp_extract_all(low, F.lit(_RUN), 0))).alias("run"))
+    runs = _term_runs(docs, keyed, key, text)
     hits = (runs.join(keyed, runs["run"] == keyed["first_run"])
             .where(F.col("single") | F.regexp_like(F.col("_low"), F.col("pattern"))).select(key))
     unkeyed = terms.where(F.col("first_run") == "")

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborlens.functions.columns import growth_pct, skill_items, utc_month
+from laborlens.functions.columns import growth_pct, pct, skill_items, utc_month
 from laborlens.functions.plan import rank_desc, scalars
-from laborlens.operators.skills import mentioning
+from laborlens.operators.skills import extract_skills, mentioning
 
 # Canonical tool skills that make a posting an AI posting.
 AI_SKILLS = ("Computer Vision", "Deep Learning", "Machine Learning", "Nlp")
@@ -137,3 +137,27 @@ def approx_distinct_companies(listings: DataFrame, rsd: float = 0.02) -> DataFra
     return (listings.groupBy("state")
             .agg(F.count(F.lit(1)).alias("listings"),
                  F.least(F.approx_count_distinct("company", rsd), F.count("company")).alias("companies")))
+
+
+def certification_trends(postings: DataFrame, requirements: DataFrame, terms: DataFrame) -> DataFrame:
+    """(certification, year, mentions, share_pct, change): how many postings of each UTC
+    year name a certification in their description or requirements.
+
+    Terms are found as in ``extract_skills``, blank ones never. Every certification has a
+    row for each year from the first to the last of the postings.
+    """
+    usable = terms.where(F.trim("term") != "").select("term", F.col("certification").alias("skill"))
+    texts = postings.select("job_id", F.col("description").alias("text")).unionByName(
+        requirements.select("job_id", F.col("requirements").alias("text")))
+    found = extract_skills(texts, usable, text="text").where(F.size("skills") > 0)
+    dated = postings.select("job_id", F.year("posted_at").alias("year")).where("year IS NOT NULL")
+    mentions = (dated.join(found, "job_id").select("year", F.explode("skills").alias("certification"))
+                .groupBy("certification", "year").agg(F.count(F.lit(1)).alias("mentions")))
+    totals = dated.groupBy("year").agg(F.count(F.lit(1)).alias("_all"))
+    years = totals.agg(F.explode(F.sequence(F.min("year"), F.max("year"))).alias("year"))
+    grid = terms.select("certification").where("certification IS NOT NULL").distinct().crossJoin(F.broadcast(years))
+    counted = (grid.join(mentions, ["certification", "year"], "left").join(totals, "year", "left")
+               .withColumn("mentions", F.coalesce("mentions", F.lit(0))))
+    before = F.lag("mentions").over(Window.partitionBy("certification").orderBy("year"))
+    return counted.select("certification", "year", "mentions", pct(F.col("mentions"), F.col("_all")).alias("share_pct"),
+                          (F.col("mentions") - before).alias("change"))

@@ -12,7 +12,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import clustering, dashboards, forecast, matching, salaries, trends, measures, profiling, skills, summaries, text, views
+from laborlens.operators import cleaning, clustering, dashboards, forecast, matching, salaries, trends, measures, profiling, skills, summaries, text, views
 from laborlens.session import ensure_utc, shared_dir, work_dir
 from laborlens.streaming import feed
 from laborlens.sources import marts, tables, versions
@@ -438,32 +438,47 @@ def sql_over_views(spark: SparkSession, folder: str, query: str = DEFAULT_VIEW_S
 def publish_dashboard_marts(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     ensure_utc(spark)
     inputs = tables.read_tables(spark, folder, _VIEW_TABLES)
-    return marts.publish_marts(spark, views.build_views(inputs), path or shared_dir(spark, "dashboard_marts"))
+    return marts.publish_marts(spark, views.build_views(inputs), path or work_dir(spark, "dashboard_marts"))
 
 
 # Feed ingestion, salary upserts and live counts ------------------------------
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` at ``path`` (replacing earlier content) and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _source_key(folder: str) -> str:
+    """A folder name for tables maintained from one input folder."""
+    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
-def _quarantine(spark: SparkSession, raw: DataFrame) -> DataFrame:
+def _kept_table(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the versions of table ``name`` made from ``folder`` lie."""
+    return f"{shared_dir(spark, name)}/{_source_key(folder)}"
+
+
+def _quarantine(spark: SparkSession, folder: str, raw: DataFrame) -> DataFrame:
     """Write the quarantine table and its per-reason counts; return the stored table."""
-    base = shared_dir(spark, "feed")
-    stored = _write_and_read(spark, feed.feed_quarantine(raw), f"{base}/quarantine")
-    _write_and_read(spark, feed.quarantine_counts(stored), f"{base}/quarantine_counts")
+    stored = versions.publish(feed.feed_quarantine(raw), _kept_table(spark, folder, "feed_quarantine"))
+    versions.publish(feed.quarantine_counts(stored), _kept_table(spark, folder, "feed_quarantine_counts"))
     return stored
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return _quarantine(spark, _t(spark, folder, "scraped_postings"))
+    return _quarantine(spark, folder, _t(spark, folder, "scraped_postings"))
 
 
-def _source_key(folder: str) -> str:
-    """A folder name for tables maintained from one input folder."""
-    return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+def posting_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every scraped posting; each run writes the whole history anew."""
+    history = feed.posting_history(_t(spark, folder, "scraped_postings"))
+    return versions.publish(history, _kept_table(spark, folder, "posting_history"))
+
+
+def clean_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings with one spelling per category, company and state, written as a table."""
+    cleaned = cleaning.clean_postings(_t(spark, folder, "job_postings"))
+    return versions.publish(cleaned, _kept_table(spark, folder, "clean_postings"))
+
+
+def certification_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.certification_trends(*[_t(spark, folder, name) for name in (
+        "job_postings", "posting_requirements", "certification_terms")])
 
 
 def ingest_scraped_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -477,7 +492,7 @@ def ingest_scraped_postings(spark: SparkSession, folder: str) -> DataFrame:
     merged, so every key keeps its latest version and its fetch count adds up.
     """
     raw = _t(spark, folder, "scraped_postings")
-    _quarantine(spark, raw)
+    _quarantine(spark, folder, raw)
     base = f"{shared_dir(spark, 'feed')}/ingest/{_source_key(folder)}"
     last = versions.latest(spark, base)
     if last is None:
@@ -485,6 +500,8 @@ def ingest_scraped_postings(spark: SparkSession, folder: str) -> DataFrame:
     else:
         seen = spark.read.parquet(f"{last}/fetches")
         new = raw.join(seen, "fetch_id", "left_anti")
+        if new.isEmpty():
+            return spark.read.parquet(f"{last}/postings")
         current = spark.read.parquet(f"{last}/postings")
     incoming = feed.latest_postings(new)
     merged = incoming if current is None else feed.merge_latest(current, incoming)
@@ -514,18 +531,20 @@ def upsert_salary_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return feed.read_feed_stream(spark, folder, file_glob="scraped_postings.parquet")
+    return feed.read_feed_table_stream(spark, tables.table_path(folder, "scraped_postings"))
 
 
 def stream_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
-    run = work_dir(spark, "stream_feed_counts")
+    """Fetches and postings per source and hour; a later run goes on where the last one stopped."""
+    run = _kept_table(spark, folder, "stream_feed_counts")
     feed.run_to_sink(feed.feed_window_counts(_feed_stream(spark, folder)), f"{run}/sink", f"{run}/checkpoint",
                      "feed_counts")
     return feed.read_sink(spark, f"{run}/sink", ["window_start", "source"], feed.WINDOW_COUNTS_SCHEMA)
 
 
 def stream_skill_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    run = work_dir(spark, "stream_skill_mentions")
+    """Mentions per skill and day; a later run goes on where the last one stopped."""
+    run = _kept_table(spark, folder, "stream_skill_mentions")
     feed.run_to_sink(feed.skill_day_counts(_feed_stream(spark, folder)), f"{run}/sink", f"{run}/checkpoint",
                      "skill_mentions")
     return feed.read_sink(spark, f"{run}/sink", ["day", "skill"], feed.SKILL_COUNTS_SCHEMA)

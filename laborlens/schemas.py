@@ -60,6 +60,8 @@ SCRAPED_POSTINGS = _struct(("fetch_id", _L), ("source", _S), ("received_at", _TS
 TABLES: dict[str, T.StructType] = {
     "salary_records": SALARY_RECORDS,
     "job_postings": JOB_POSTINGS,
+    "posting_requirements": T.StructType([T.StructField("job_id", _L), T.StructField("requirements", _S)]),
+    "certification_terms": T.StructType([T.StructField("term", _S), T.StructField("certification", _S)]),
     "city_listings": CITY_LISTINGS,
     "job_skill_links": JOB_SKILL_LINKS,
     "skill_codes": SKILL_CODES,
@@ -69,15 +71,3 @@ TABLES: dict[str, T.StructType] = {
     "candidate_resumes": CANDIDATE_RESUMES,
     "scraped_postings": SCRAPED_POSTINGS,
 }
-
-# The JSON object carried in scraped_postings.payload. Every leaf is read as text
-# first so that validation can tell a wrong type from a missing value.
-FEED_PAYLOAD = T.StructType([
-    T.StructField("posting_key", _S), T.StructField("title", _S), T.StructField("company", _S),
-    T.StructField("location", _S), T.StructField("work_mode", _S), T.StructField("salary", _S),
-    T.StructField("skills", _S), T.StructField("description", _S), T.StructField("scraped_at", _S),
-])
-
-FEED_SALARY = T.StructType([
-    T.StructField("min_k", _S), T.StructField("max_k", _S), T.StructField("currency", _S),
-])

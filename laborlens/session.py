@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -70,12 +69,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one run's tables and stream checkpoints, under the
+    """The path of a new folder for one run's tables and stream checkpoints, under the
     shared checkpoint folder (see ``checkpoint_dir``)."""
-    path = f"{checkpoint_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{checkpoint_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
 def shared_dir(spark: SparkSession, purpose: str) -> str:
