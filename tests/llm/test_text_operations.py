@@ -171,6 +171,30 @@ def test_language_model_is_normalised_and_counts_are_exact(documents, nothing, t
     assert language_model.score_documents(nothing).count() == 0
 
 
+def test_language_model_tells_less_frequent_words_apart_by_context(spark):
+    """Two equally frequent words with one ending, outside the 1,000 most frequent, each among words of its own."""
+    rng, halves = random.Random(5), ([f"w{i}" for i in range(500)], [f"w{i}" for i in range(500, 1_000)])
+    rows = [(i, " ".join(w for k, own in enumerate(("onezz", "twozz")) for once in ([own], [])
+                         for w in [*rng.sample(halves[k], 250), *once, *rng.sample(halves[k], 250)])) for i in range(60)]
+    ids = [r.id for r in spark.range(100, 200).where(language_model.held_out(F.col("id"))).limit(2).collect()]
+    tried = [(i, f"w1 {a} w2 w3 {a} w4 w501 {b} w502 w503 {b} w504")
+             for i, a, b in zip(ids, ("onezz", "twozz"), ("twozz", "onezz"))]
+    found = {r.doc_id: r for r in language_model.score_documents(
+        spark.createDataFrame(rows + tried, "doc_id bigint, text string")).collect()}
+    right, wrong = (found[i] for i, _ in tried)
+    assert right.base_score == pytest.approx(wrong.base_score)
+    assert right.score > wrong.score + 0.5
+
+
+def test_language_model_totals_of_many_words():
+    rng, n = np.random.default_rng(3), 20_000
+    share = rng.pareto(1.0, n) + 0.1
+    share = np.sort(share / share.sum())[::-1]
+    context, target = (rng.normal(0, 0.3, (k, 8)).astype(np.float32) for k in (50, n))
+    exact = np.log(np.exp(context @ target.T + np.log(share)).sum(axis=1))
+    assert language_model.log_totals(context, target, np.log(share), share) == pytest.approx(exact, abs=0.05)
+
+
 def test_repeated_passages_match_all_windows(documents, nothing, texts):
     data, length = {i: (t or "").encode() for i, t in texts.items()}, 60
     seen = Counter(b[p:p + length] for b in data.values() for p in range(len(b) - length + 1))
