@@ -534,17 +534,28 @@ def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return feed.read_feed_table_stream(spark, tables.table_path(folder, "scraped_postings"))
 
 
+def _stream_run(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the checkpoint and sink of a stream over the feed lie.
+
+    A stream knows the files it has read by their paths. A feed of one file that was
+    written anew would pass for read, so each state of such a file has a run of its own.
+    """
+    stamp = versions.file_stamp(spark, tables.table_path(folder, "scraped_postings"))
+    kept = _kept_table(spark, folder, name)
+    return kept if stamp is None else f"{kept}/{stamp}"
+
+
 def stream_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetches and postings per source and hour; a later run goes on where the last one stopped."""
-    run = _kept_table(spark, folder, "stream_feed_counts")
+    """Fetches and postings per source and hour; a later run over a folder of files goes on where the last one stopped."""
+    run = _stream_run(spark, folder, "stream_feed_counts")
     feed.run_to_sink(feed.feed_window_counts(_feed_stream(spark, folder)), f"{run}/sink", f"{run}/checkpoint",
                      "feed_counts")
     return feed.read_sink(spark, f"{run}/sink", ["window_start", "source"], feed.WINDOW_COUNTS_SCHEMA)
 
 
 def stream_skill_mentions(spark: SparkSession, folder: str) -> DataFrame:
-    """Mentions per skill and day; a later run goes on where the last one stopped."""
-    run = _kept_table(spark, folder, "stream_skill_mentions")
+    """Mentions per skill and day; a later run over a folder of files goes on where the last one stopped."""
+    run = _stream_run(spark, folder, "stream_skill_mentions")
     feed.run_to_sink(feed.skill_day_counts(_feed_stream(spark, folder)), f"{run}/sink", f"{run}/checkpoint",
                      "skill_mentions")
     return feed.read_sink(spark, f"{run}/sink", ["day", "skill"], feed.SKILL_COUNTS_SCHEMA)

@@ -2,7 +2,9 @@
 
 import datetime as dt
 import json
+import shutil
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,16 @@ def test_stream_jobs_go_on_where_they_stopped(spark, job):
         assert [(r["fetches"], r["postings"]) for r in job(spark, folder).collect()] == [(n, 1)]
 
 
+@pytest.mark.parametrize("job", [jobs.stream_feed_counts, jobs.stream_skill_mentions])
+def test_stream_jobs_read_a_rewritten_file_again(spark, job):
+    folder = tempfile.mkdtemp(prefix="feed-", dir="/tmp")
+    for n in (2, 3, 3):
+        feed_rows(spark, [fetch(i) for i in range(n)]).coalesce(1).write.mode("overwrite").parquet(f"{folder}/written")
+        (part,) = Path(folder, "written").glob("part-*.parquet")
+        shutil.copyfile(part, f"{folder}/scraped_postings.parquet")
+        assert [(r["fetches"], r["postings"]) for r in job(spark, folder).collect()] == [(n, 1)]
+
+
 def test_k_means_refills_an_emptied_cluster(spark):
     points = [(f"s{i:02d}", [float(x), 0.0]) for i, x in enumerate([0, 0, 0, 0, 0, 0, 5, 9])]
     vectors = spark.createDataFrame(points, "skill string, values array<double>")
