@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.llm import decontamination, exact_dedup, language_model, mixing, near_dedup, toxicity, web_archive
+from laborlens.llm import (collocations, decontamination, exact_dedup, language_model, mixing, near_dedup, packing,
+                           toxicity, web_archive)
 from laborlens.llm import repeated_passages as passages
 from laborlens.llm import token_counts as counts
 from laborlens.sources.tables import read_table
@@ -63,3 +64,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 400 bytes that occur elsewhere too."""
     cut = passages.without_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens go: one row per piece, with a checksum of its tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack_documents(read_table(spark, folder, "documents"), tokenizer)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
