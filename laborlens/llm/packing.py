@@ -22,7 +22,8 @@ from laborlens.llm.storage import stored
 LONGEST = 2048
 END_ID = 1
 _AT_ONCE = 4 << 20  # bytes of text that are tokenised together; a longer text is taken alone
-_KNOWN = 500_000  # words whose ids a task remembers
+_KNOWN = 1_000_000  # words whose ids a task remembers
+_MARK = "\x01"  # stands between words that are tokenised together
 
 
 def binary_pieces(sizes: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,40 +48,53 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         # Some tokenizers drop white space and never join words across it.
-        apart, together = self._encoded(["a", "b", "ab"]), self._encoded([" a \nb", "a b  ", "ab "])
-        self.by_word = together == [apart[0] + apart[1]] * 2 + [apart[2]]
-        self.known: dict[str, np.ndarray] = {}
+        a, b, ab, mark = self._lists(["a", "b", "ab", _MARK])
+        self.by_word = len(mark) == 1 and self._lists([" a \nb", "a b  ", "ab "]) == [a + b, a + b, ab]
+        self.mark = mark[0]
+        self._learn(pa.array([], pa.string()))
 
-    def _encoded(self, texts: list[str]) -> list[list[int]]:
+    def _lists(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _of(self, units: list[str]) -> list[np.ndarray]:
-        new = [u for u in units if u not in self.known]
-        found = dict(zip(new, (np.array(ids, dtype=np.uint32) for ids in self._encoded(new))))
-        ids = [found[u] if u in found else self.known[u] for u in units]
-        if len(self.known) + len(found) > _KNOWN:
-            self.known = {}
+    def _encoded(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all units one after another, ids per unit). Words are read many at once."""
         if self.by_word:
-            self.known |= found
-        return ids
+            found = np.array(self._lists([f" {_MARK} ".join([*units, ""])])[0], dtype=np.uint32)
+            ends = np.flatnonzero(found == self.mark)
+            if len(ends) == len(units):  # else a word holds the mark itself
+                return np.delete(found, ends), np.diff(ends, prepend=-1) - 1
+        lists = self._lists(units)
+        return np.array([i for ids in lists for i in ids], dtype=np.uint32), np.array([len(ids) for ids in lists])
+
+    def _learn(self, units: pa.Array, more: bool = False) -> None:
+        found = [self._encoded(units.slice(i, 1_000).to_pylist()) for i in range(0, len(units), 1_000)]
+        known = [(self.pool, self.sizes)] if more else [(np.empty(0, np.uint32), np.empty(0, np.int64))]
+        self.pool, self.sizes = (np.concatenate(part) for part in zip(*known, *found))
+        self.units = pa.concat_arrays([self.units, units]) if more else units
+
+    def _numbers(self, units: pa.Array) -> np.ndarray:
+        """Where the ids of the units are kept."""
+        new = units.filter(pc.is_null(pc.index_in(units, value_set=self.units)))
+        if len(new):
+            more = len(self.units) + len(new) <= _KNOWN
+            self._learn(new if more else units, more)
+        return pc.index_in(units, value_set=self.units).to_numpy()
 
     def ids(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, each with ``end`` behind it; ids per text)."""
         if self.by_word:
             units = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-            owner, flat = pc.list_parent_indices(units).to_numpy(), units.flatten()
+            per_text, units = pc.list_value_length(units).to_numpy(), units.flatten()
         else:
-            owner, flat = np.arange(len(texts)), texts
-        words = flat.dictionary_encode()
-        pool = [np.array([end], dtype=np.uint32), *self._of(words.dictionary.to_pylist())]
-        sizes = np.array([len(p) for p in pool])
-        at = np.searchsorted(owner, np.arange(len(texts)), side="right")
-        used = np.insert(words.indices.to_numpy().astype(np.int64) + 1, at, 0)
-        owner = np.insert(owner, at, np.arange(len(texts)))
+            per_text, units = np.ones(len(texts), dtype=np.int64), texts
+        units = units.dictionary_encode()
+        used = self._numbers(units.dictionary)[units.indices.to_numpy()]
+        used = np.insert(used, np.cumsum(per_text), len(self.sizes))  # the end token is kept behind all others
+        pool, sizes = np.append(self.pool, np.uint32(end)), np.append(self.sizes, 1)
         lengths = sizes[used]
         shift = np.repeat((np.cumsum(sizes) - sizes)[used] - (np.cumsum(lengths) - lengths), lengths)
-        return (np.concatenate(pool)[shift + np.arange(len(shift))],
-                np.bincount(owner, weights=lengths, minlength=len(texts)).astype(np.int64))
+        return (pool[shift + np.arange(len(shift))],
+                np.add.reduceat(lengths, np.cumsum(per_text + 1) - per_text - 1))
 
 
 def _cutting(tokenizer: str, longest: int, end: int) -> Callable:
@@ -144,6 +158,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int = END_
     first = (counts.select("length", "part", earlier.alias("earlier"))
              .join(totals.select("length", longer.alias("longer")), "length")
              .select("length", "part", (F.col("earlier") + F.col("longer")).alias("first")))
-    return pieces.join(first, ["length", "part"]).select(
+    # A few rows for each task that has written pieces, however many these are.
+    return pieces.join(F.broadcast(first), ["length", "part"]).select(
         "doc_id", "start", "length", "doc_tokens", (F.col("first") + F.col("place")).alias("sequence_id"),
         F.lit(0).cast("bigint").alias("offset"), "ids")
