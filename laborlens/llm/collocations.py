@@ -32,7 +32,7 @@ SHARDS = 8  # the last three bits of a phrase's hash hold its shard
 FILTER_BITS = 27  # a bitmap takes 16 MB, however large the corpus is
 _SCALE = 2_000_000
 _BLOCK = 15  # bits of a position inside one piece of the bitmap, as Spark builds them
-_AT_ONCE = 8 << 20  # bytes of text that are counted together
+_AT_ONCE = 3 << 20  # bytes of text that are counted together
 _TABLE = bytes(0x20 if c == 0x09 else 0x0A if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c
                for c in range(256))
 
@@ -51,7 +51,7 @@ class _Words:
         begins[first[first < len(data)]] = inside[first[first < len(data)]]
         starts = np.flatnonzero(begins)
         owner = np.searchsorted(first, starts, side="right") - 1
-        self.piece = np.cumsum(data == 0x0A, dtype=np.int64)[starts] + owner
+        self.piece = np.cumsum(data == 0x0A, dtype=np.int32)[starts] + owner
         ends = np.append(np.cumsum(inside, dtype=np.int32)[starts] - 1, np.count_nonzero(inside)).astype(np.int32)
         words = pa.Array.from_buffers(pa.binary(), len(starts), [
             None, pa.py_buffer(ends), pa.py_buffer(data[inside].tobytes())]).dictionary_encode()
