@@ -32,7 +32,7 @@ SHARDS = 8  # the last three bits of a phrase's hash hold its shard
 FILTER_BITS = 27  # a bitmap takes 16 MB, however large the corpus is
 _SCALE = 2_000_000
 _BLOCK = 15  # bits of a position inside one piece of the bitmap, as Spark builds them
-_AT_ONCE = 3 << 20  # bytes of text that are counted together
+_AT_ONCE = 1 << 20  # bytes of text that are counted together
 _TABLE = bytes(0x20 if c == 0x09 else 0x0A if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c
                for c in range(256))
 
@@ -168,7 +168,10 @@ def frequent_phrases(documents: DataFrame, support: int = SUPPORT) -> DataFrame:
     for length in range(1, LONGEST + 1):
         mined = rows.mapInArrow(_mining(length, shorter), "phrase bigint, n bigint")
         own, any_shard = _bitmaps(mined.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered))
+        if shorter:
+            shorter.unpersist()
         shorter, candidates = context.broadcast(own), candidates | any_shard
+    shorter.unpersist()
     counted = rows.select("lang", "text").mapInArrow(_counting(context.broadcast(candidates)),
                                                      "lang string, phrase string, n_words int, n bigint")
     return (counted.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
