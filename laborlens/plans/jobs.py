@@ -12,9 +12,10 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlens.operators import cleaning, clustering, dashboards, forecast, matching, salaries, trends, measures, profiling, skills, summaries, text, views
+from laborlens.operators import (benchmark, cleaning, clustering, dashboards, forecast, matching, measures, profiling,
+                                 salaries, skills, summaries, text, trends, validation, views)
 from laborlens.session import ensure_utc, shared_dir, work_dir
-from laborlens.streaming import feed
+from laborlens.streaming import alerts, feed
 from laborlens.sources import marts, tables, versions
 from laborlens.sources.tables import read_table, read_tables
 
@@ -534,15 +535,15 @@ def _feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return feed.read_feed_table_stream(spark, tables.table_path(folder, "scraped_postings"))
 
 
-def _stream_run(spark: SparkSession, folder: str, name: str) -> str:
+def _stream_run(spark: SparkSession, folder: str, name: str, *others: str) -> str:
     """Where the checkpoint and sink of a stream over the feed lie.
 
     A stream knows the files it has read by their paths. A feed of one file that was
     written anew would pass for read, so each state of such a file has a run of its own.
+    The same holds for ``others``, the tables that the feed is joined with.
     """
-    stamp = versions.file_stamp(spark, tables.table_path(folder, "scraped_postings"))
-    kept = _kept_table(spark, folder, name)
-    return kept if stamp is None else f"{kept}/{stamp}"
+    stamps = [versions.file_stamp(spark, tables.table_path(folder, t)) for t in ("scraped_postings", *others)]
+    return "/".join([_kept_table(spark, folder, name), *filter(None, stamps)])
 
 
 def stream_feed_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -559,3 +560,33 @@ def stream_skill_mentions(spark: SparkSession, folder: str) -> DataFrame:
     feed.run_to_sink(feed.skill_day_counts(_feed_stream(spark, folder)), f"{run}/sink", f"{run}/checkpoint",
                      "skill_mentions")
     return feed.read_sink(spark, f"{run}/sink", ["day", "skill"], feed.SKILL_COUNTS_SCHEMA)
+
+
+def stream_job_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The postings each candidate was alerted to. A later run over a folder of files goes on where
+    the last one stopped; resumes added to a folder of files hear of postings fetched since."""
+    resumes = versions.publish(
+        matching.resume_skills(_t(spark, folder, "candidate_resumes"), _dictionary(spark, folder)),
+        _kept_table(spark, folder, "resume_skills"))
+    run = _stream_run(spark, folder, "stream_job_alerts", "candidate_resumes", "skill_terms")
+    feed.run_to_sink(alerts.offers(_feed_stream(spark, folder)), f"{run}/sink", f"{run}/checkpoint", "job_alerts",
+                     lambda batch, number: alerts.new_alerts(batch, resumes, f"{run}/sink", number))
+    return feed.read_sink(spark, f"{run}/sink", ["resume_id", "posting_key"], alerts.ALERTS_SCHEMA)
+
+
+# Checks and benchmarks -------------------------------------------------------
+
+def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations per table and rule; each table's violating rows are written to a quarantine table."""
+    inputs, counts = _tables(spark, folder), None
+    for name, rules in validation.table_rules(inputs).items():
+        broken = versions.publish(validation.broken_rules(inputs[name], **rules),
+                                  _kept_table(spark, folder, f"quarantine/{name}"))
+        own = validation.violation_counts(name, inputs[name].count(), broken, validation.rule_names(rules))
+        counts = own if counts is None else counts.unionByName(own)
+    return counts
+
+
+def salary_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current salary of the latest year against what earlier years let expect."""
+    return benchmark.salary_benchmark(salaries.upsert_salary_records(None, _t(spark, folder, "salary_records")))
