@@ -96,15 +96,15 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _still_apart(shared: DataFrame, classes: DataFrame, by: str) -> DataFrame:
-    """The rows (by, key, root) of values of ``by`` whose texts are in several classes."""
+    """The rows of ``shared``, with their texts' classes, of values of ``by`` that are in several classes."""
     at = (shared.join(classes.withColumnRenamed("node", "key"), "key", "left")
-          .select(by, "key", F.coalesce("root", "key").alias("root")))
+          .withColumn("root", F.coalesce("root", "key")))
     several = at.groupBy(by).agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     return at.join(several.select(by), by)
 
 
 def _rarest_runs(texts: DataFrame) -> DataFrame:
-    """(run, key): of each text, the rarest fifth of its runs and one more.
+    """(run, key, size, place): of each text, the rarest fifth of its runs and one more.
 
     Two texts that share four fifths of their runs also share one of these, as both
     sort their runs in the same order. So texts without one in common need no comparison.
@@ -114,20 +114,36 @@ def _rarest_runs(texts: DataFrame) -> DataFrame:
     ordered = (runs.join(counts, "run").groupBy("key")
                .agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("runs")))
     enough = F.size("runs") - F.ceil(F.size("runs") * SIMILARITY - 1e-9).cast("int") + 1
-    return ordered.select("key", F.explode(F.slice("runs", F.lit(1), enough)).alias("r")).select("r.run", "key")
+    return (ordered.select("key", F.size("runs").alias("size"), F.posexplode(F.slice("runs", F.lit(1), enough)).alias("place", "r"))
+            .select("r.run", "key", "size", "place"))
 
 
 def _as_links(classes: DataFrame) -> DataFrame:
     return classes.select(F.col("root").alias("a"), F.col("node").alias("b"))
 
 
-def _paired(apart: DataFrame, others: DataFrame, by: str) -> DataFrame:
-    """Texts of different classes with a value of ``by`` in common, as (a, b)."""
-    others = others.select(by, F.col("key").alias("other"), F.col("root").alias("other_root"))
-    return (apart.join(others, by).where("root != other_root")
+def _paired(shared: DataFrame, lead: DataFrame) -> DataFrame:
+    """Each text with the lead of each of its bands, as (a, b)."""
+    return (shared.join(lead.select("band", F.col("key").alias("other")), "band").where("key != other")
             .select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct())
 
 
+def _paired_by_runs(apart: DataFrame) -> DataFrame:
+    """Texts of different classes that may share enough runs, as (a, b).
+
+    Where the first run that two texts share has a place far back among the runs of both,
+    they have too many runs that the other lacks. This leaves out the many pairs of texts
+    that were changed in different places, without joining them.
+    """
+    least = SIMILARITY / (1 + SIMILARITY)  # what two texts share, as a part of both their sizes
+    early = apart.where(F.col("place") <= F.col("size") * (1 - 2 * least) + 1e-6)  # true of one text of a pair at least
+    others = apart.select("run", *[F.col(c).alias(f"other_{c}") for c in ("key", "root", "size", "place")])
+    left = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place"))
+    return (early.join(others, "run")
+            .where((F.col("root") != F.col("other_root")) & (left >= (F.col("size") + F.col("other_size")) * least - 1e-6))
+            .select(F.least("key", "other_key").alias("a"), F.greatest("key", "other_key").alias("b")).distinct())
+
+
 def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     """One row (node, root) per distinct text that has near duplicates: its key (the MD5
     of the text) and the smallest key of its class. Classes are closed under similarity.
@@ -149,16 +165,22 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     company = shared.groupBy("key").agg(F.sum("n").alias("company"))
     lead = (shared.join(company, "key").groupBy("band")
             .agg(F.max(F.struct("company", "key")).alias("lead")).select("band", "lead.key"))
-    by_key = F.col("key").alias("root")
-    links = stored(_links(_paired(shared.select("*", by_key), lead.select("*", by_key), "band"), texts), "near_links")
+    links = stored(_links(_paired(shared, lead), texts), "near_links")
     classes = components(links)
 
     open_texts = texts.join(_still_apart(shared, classes, "band").select("key").distinct(), "key", "left_semi")
     apart = stored(_still_apart(_rarest_runs(open_texts), classes, "run"), "near_apart")
-    links = stored(_links(_paired(apart, apart, "run"), texts), "near_links")
+    links = stored(_links(_paired_by_runs(apart), texts), "near_links")
     return classes if links.isEmpty() else components(links.union(_as_links(classes)))
 
 
+def _members(documents: DataFrame) -> DataFrame:
+    """(doc_id, key, root) of every document."""
+    rows = documents.select("doc_id", _text_key(F.col("text")).alias("key"))
+    classes = near_duplicate_classes(documents).withColumnRenamed("node", "key")
+    return stored(rows.join(classes, "key", "left").withColumn("root", F.coalesce("root", "key")), "near_rows")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, class_id (smallest doc_id of its class), class_size
     and kept (the document that stands for the class).
@@ -168,16 +190,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     text of fewer words is one run. Null texts count as empty, and empty texts are
     copies of each other. A null doc_id is never preferred over another.
     """
-    rows = documents.select("doc_id", _text_key(F.col("text")).alias("key"))
-    classes = near_duplicate_classes(documents).withColumnRenamed("node", "key")
-    at = stored(rows.join(classes, "key", "left").select("doc_id", F.coalesce("root", "key").alias("root")), "near_rows")
+    at = _members(documents).select("doc_id", "root")
     sizes = at.groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return at.join(sizes, "root").select("doc_id", "class_id", "class_size",
                                          F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each class: the text with the smallest key."""
-    own = documents.select(F.struct("*").alias("row"), _text_key(F.col("text")).alias("key"))
-    dropped = near_duplicate_classes(documents).where("node != root").select(F.col("node").alias("key"))
-    return own.join(dropped, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
+    """``documents`` with one row of each class: that with the smallest doc_id, and of rows
+    that repeat it the one whose text has the smallest hash. A null doc_id comes last."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("kept_id"), F.col("key").alias("kept_key")))
+    kept = _members(documents).groupBy("root").agg(first.alias("k")).select("k.kept_id", "k.kept_key")
+    own = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), _text_key(F.col("text")).alias("key"))
+    return (own.join(kept, (F.col("key") == F.col("kept_key")) & F.col("id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .dropDuplicates(["id", "key"]).select("row.*"))

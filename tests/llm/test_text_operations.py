@@ -215,3 +215,30 @@ def test_chain_learns_insults_from_labels(spark, nothing):
     assert all(r.toxic == (r.doc_id % 5 == 0) for r in found)
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 300
     assert toxicity.toxic_documents(nothing, labels).count() == 0
+
+
+def test_near_duplicates_of_one_common_text_cost_few_pairs(spark):
+    """Copies of one text, changed in different places: each is less like the others than like the first."""
+    rng = random.Random(11)
+    base = text_of(rng, 400).split()
+    rows = []
+    for i in range(120):
+        words = list(base)
+        for at in rng.sample(range(0, 400, 10), 5 + i % 12):
+            words[at] = f"new{i}at{at}"
+        rows.append((i, " ".join(words), None, None, 0, None))
+    documents = spark.createDataFrame(rows, SCHEMA)
+    runs = {i: {tuple(t.split()[k:k + 5]) for k in range(396)} for i, t, *_ in rows}
+    root = {i: i for i in runs}
+    links = [(a, b) for a in runs for b in runs if a < b and len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b])]
+    for _ in runs:
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicates(documents).collect()} == root
+    assert sorted(r.doc_id for r in near_dedup.without_near_duplicates(documents).collect()) == sorted(set(root.values()))
+
+    texts = documents.select(near_dedup._text_key(F.col("text")).alias("key"),
+                             near_dedup._run_set(near_dedup._words(F.col("text"))).alias("runs"))
+    alone = near_dedup._rarest_runs(texts).withColumn("root", F.col("key"))
+    pairs = near_dedup._paired_by_runs(alone).count()
+    assert len(links) <= pairs <= 0.3 * 120 * 119 / 2
