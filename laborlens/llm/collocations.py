@@ -3,8 +3,8 @@
 The texts are dealt into a fixed number of shards. A phrase that is frequent overall has
 its share of occurrences in one shard at least, so each shard is mined for all phrases
 that reach a lowered count, by growing length: a longer phrase is counted only where both
-phrases it is made of have reached that count. What any shard has found is then counted
-exactly over all texts.
+phrases it is made of have reached that count. What any shard has found, and what can still
+be frequent overall, is then counted exactly over all texts.
 
 Mining works with hashes, and tasks know what was found as a bitmap of fixed size. Both
 can only let too many phrases through, which the exact count sorts out.
@@ -142,13 +142,22 @@ def _counting(candidates) -> Callable:
     return count
 
 
-def _bitmaps(found: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Bitmaps of what the shards have found: with the shard, and for any shard."""
-    width = f"{FILTER_BITS - 4}"
-    own = f"shiftrightunsigned(phrase, {64 - FILTER_BITS}) ^ shiftleft(phrase & {SHARDS - 1}, {width})"
-    placed = found.select(F.explode(F.array(
-        F.struct(F.lit(0).alias("kind"), F.expr(own).alias("at")),
-        F.struct(F.lit(1).alias("kind"), F.expr(f"shiftrightunsigned(phrase, {64 - FILTER_BITS})").alias("at")))).alias("p"))
+def _bitmaps(mined: DataFrame, support: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps of the phrases that shards have found: with the shard, and for any shard.
+
+    A phrase below the lowered count in every shard has fewer than ``support`` occurrences. So
+    has one that stays below it even if all shards that haven't found it just missed the count.
+    """
+    lowered = (support - 1) // SHARDS + 1
+    found = mined.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered)
+    most = F.sum("n") + (SHARDS - F.count(F.lit(1))) * (lowered - 1)
+    hopeful = (found.groupBy(F.expr(f"phrase & ~{SHARDS - 1}L").alias("any_shard"))
+               .agg(F.collect_list("phrase").alias("shards"), most.alias("most")).where(F.col("most") >= support))
+    high, width = 64 - FILTER_BITS, FILTER_BITS - 4
+    own = F.transform("shards", lambda p: F.struct(F.lit(0).alias("kind"), F.shiftrightunsigned(p, high).bitwiseXOR(
+        F.shiftleft(p.bitwiseAND(SHARDS - 1), width)).alias("at")))
+    any_shard = F.struct(F.lit(1).alias("kind"), F.shiftrightunsigned("any_shard", high).alias("at"))
+    placed = hopeful.select(F.explode(F.concat(own, F.array(any_shard))).alias("p"))
     blocks = (placed.groupBy("p.kind", F.expr(f"shiftright(p.at, {_BLOCK})").alias("block"))
               .agg(F.bitmap_construct_agg(F.expr(f"p.at & {(1 << _BLOCK) - 1}")).alias("bits")))
     out = np.zeros((2, 1 << (FILTER_BITS - _BLOCK), 1 << (_BLOCK - 3)), dtype=np.uint8)
@@ -163,11 +172,10 @@ def frequent_phrases(documents: DataFrame, support: int = SUPPORT) -> DataFrame:
     shard = F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int").alias("shard")
     rows = documents.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"), shard)
     context = documents.sparkSession.sparkContext
-    lowered = (support - 1) // SHARDS + 1  # a phrase below it in every shard has fewer than ``support`` occurrences
     candidates, shorter = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8), None
     for length in range(1, LONGEST + 1):
         mined = rows.mapInArrow(_mining(length, shorter), "phrase bigint, n bigint")
-        own, any_shard = _bitmaps(mined.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= lowered))
+        own, any_shard = _bitmaps(mined, support)
         if shorter:
             shorter.unpersist()
         shorter, candidates = context.broadcast(own), candidates | any_shard
