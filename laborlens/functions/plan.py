@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborlens.session import work_dir
+
 # Lookups and dictionaries at or below this many rows are broadcast; larger ones
 # go through a shuffle join, where adaptive execution can still pick a broadcast
 # at run time if the side turns out small.
@@ -66,3 +68,13 @@ def numbered_top(df: DataFrame, order: list, n: int, name: str = "position") ->
     """
     top = df.orderBy(*order).limit(n)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` as a table in the shared folder, for results that several steps read.
+
+    What follows reads the table instead of computing it again, also after an executor is lost.
+    """
+    path = f"{work_dir(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,8 +7,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlens.functions.plan import scalars
-from laborlens.session import work_dir
+from laborlens.functions.plan import scalars, written
 
 FEATURES = ("job_title", "role", "experience_level", "employment_type", "employee_residence", "company_location",
             "company_size", "remote_ratio")
@@ -47,10 +46,8 @@ def salary_benchmark(salaries: DataFrame, trees: int = TREES, depth: int = DEPTH
     year, log_pay = F.col("work_year"), F.log(F.when(F.col("salary_in_usd") > 0, F.col("salary_in_usd")))
     rows = salaries.select("record_id", "work_year", "salary_in_usd", *[_value(name).alias(name) for name in FEATURES])
     known = rows.where(year < F.lit(latest)).withColumn("y", log_pay).where(F.col("y").isNotNull())
-    kinds = known.groupBy("work_year", *FEATURES).agg(F.sum("y").alias("y"), F.count(F.lit(1)).alias("n"))
-    path = work_dir(spark, "salary_benchmark")
-    kinds.write.parquet(f"{path}/kinds")
-    kinds = spark.read.schema(kinds.schema).parquet(f"{path}/kinds")
+    kinds = written(known.groupBy("work_year", *FEATURES).agg(F.sum("y").alias("y"), F.count(F.lit(1)).alias("n")),
+                    "benchmark_kinds")
 
     x = year - F.lit(latest)
     n, total, sx, sxx, sxy = scalars(kinds, F.sum("n"), F.sum("y"), F.sum(x * F.col("n")), F.sum(x * x * F.col("n")),
@@ -62,10 +59,8 @@ def salary_benchmark(salaries: DataFrame, trees: int = TREES, depth: int = DEPTH
     overall = (total - rise * sx) / n  # mean pay at the level of the latest year
     level = kinds.withColumn("y", F.col("y") - F.lit(rise) * x * F.col("n"))
     values = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(name).alias("value")) for name in FEATURES])
-    pay = (level.select("n", "y", F.explode(values).alias("v")).groupBy("v.feature", "v.value")
-           .agg(((F.sum("y") + PRIOR * overall) / (F.sum("n") + PRIOR)).alias("pays")))
-    pay.write.parquet(f"{path}/pay")
-    pay = spark.read.schema(pay.schema).parquet(f"{path}/pay")
+    pay = written(level.select("n", "y", F.explode(values).alias("v")).groupBy("v.feature", "v.value")
+                  .agg(((F.sum("y") + PRIOR * overall) / (F.sum("n") + PRIOR)).alias("pays")), "benchmark_pay")
 
     learned = _encoded(level, pay, overall).select("features", (F.col("y") / F.col("n")).alias("label"),
                                                    F.col("n").cast("double").alias("n"))

@@ -186,13 +186,41 @@ def test_blocked_cosines_do_not_depend_on_block_size(spark, sf001):
 
 
 def test_block_selection_keeps_near_ties_and_zero_fill():
-    score = np.array([[0.3, 0.3 + 1e-12, 0.1, 0.0, 0.0],
-                      [0.0, 0.0, 0.0, 0.0, 0.0]])
     job_ids = np.array([5, 4, 3, 2, 1])
     for k in (1, 3):
-        rows, cols = blocks._select(score, job_ids, k)
-        picked = {(int(r), int(job_ids[c])) for r, c in zip(rows, cols)}
         # Both near-tied best scores survive, whatever the rounding.
-        assert {(0, 4), (0, 5)} <= picked
-        # An all-zero row keeps exactly its k smallest job ids, not every zero.
-        assert {j for r, j in picked if r == 1} == set(sorted(job_ids)[:k])
+        assert {4, 5} <= set(job_ids[blocks._select(np.array([0.3, 0.3 + 1e-12, 0.1, 0.0, 0.0]), job_ids, k)])
+        # Where all scores are zero, exactly the k smallest job ids are kept.
+        assert set(job_ids[blocks._select(np.zeros(5), job_ids, k)]) == set(sorted(job_ids)[:k])
+
+
+def test_bounded_search_finds_the_best_pairs_and_scores_few(spark):
+    """Random skill sets and texts made up for the test; every pair is scored for comparison."""
+    rng, top_n, weights = np.random.default_rng(4), 5, (0.65, 0.35)
+
+    def docs(n, n_skills):
+        out = []
+        for i in range(n):
+            w = rng.random(12) * (i > 2)  # the first ones have no vector and no skills
+            terms = sorted(f"t{t}" for t in rng.choice(500, 12, replace=False)) if i > 2 else None
+            out.append((i, terms, (w / np.linalg.norm(w)).tolist() if i > 2 else None,
+                        sorted(f"s{s}" for s in rng.choice(90, rng.integers(0, n_skills), replace=False)) if i > 2 else []))
+        return out
+
+    resumes, postings = docs(25, 20), docs(600, 7)
+    columns = "{} bigint, terms array<string>, weights array<double>, skills array<string>"
+    found = blocks.blocked_candidates(
+        spark.createDataFrame(resumes, columns.format("resume_id")), spark.createDataFrame(postings, columns.format("job_id")),
+        25, 600, top_n, weights, block_size=90, first_size=60).toPandas()
+    found["score"] = weights[0] * found.skill_overlap_score + weights[1] * found.text_similarity_score
+    for i, terms, w, names in resumes:
+        vector, scores = dict(zip(terms or [], w or [])), []
+        for j, p_terms, p_w, p_names in postings:
+            either = set(names) | set(p_names)
+            jaccard = len(set(names) & set(p_names)) / len(either) if either else 0.0
+            cosine = sum(vector.get(t, 0.0) * x for t, x in zip(p_terms or [], p_w or []))
+            scores.append((-round(weights[0] * jaccard + weights[1] * cosine, 9), j))
+        own = found[found.resume_id == i]
+        assert sorted(zip(-own.score.round(9), own.job_id))[:top_n] == sorted(scores)[:top_n]
+    per_block = found[found.resume_id > 2].drop_duplicates(["resume_id", "scored"])
+    assert per_block.scored.sum() < 0.5 * 22 * 600
