@@ -12,21 +12,11 @@ from pyspark.sql import functions as F
 
 from laborlens.functions.columns import growth
 from laborlens.functions.plan import scalars
+from laborlens.functions.ranks import percentiles
 
 
-
-def _quartiles(c, frequency=1, accuracy: int | None = None):
-    """Median, 25th and 75th percentiles.
-
-    Exact by default: interpolated at 1 + (n - 1) * p, ``frequency`` weighting
-    each value by a row count; an exact percentile keeps each group's distinct
-    values in memory. With ``accuracy`` they come from Spark's mergeable
-    quantile sketch instead (memory bounded per group, rank error at most
-    n / accuracy, values taken from the data rather than interpolated).
-    """
-    if accuracy:
-        return F.percentile_approx(c, [0.5, 0.25, 0.75], accuracy).cast("array<double>")
-    return F.percentile(c, F.array(F.lit(0.5), F.lit(0.25), F.lit(0.75)), frequency)
+QUARTILES = (0.5, 0.25, 0.75)
+SLICERS = ("work_year", "experience_level", "company_size")
 
 
 def sliced_salary_measures(salaries: DataFrame, accuracy: int | None = None) -> DataFrame:
@@ -34,32 +24,32 @@ def sliced_salary_measures(salaries: DataFrame, accuracy: int | None = None) ->
 
     Level and size are upper-cased so the slicers ignore case. Rows are first
     counted per distinct (year, level, size, salary), which combines inside every
-    map task; the ``cube`` then expands those counted tuples (not the raw rows)
-    into the eight groupings, with the counts as weights of exact percentiles,
-    sums and means. With ``accuracy`` the percentiles are approximate (see
-    ``_quartiles``) and taken over the raw rows, whose sketches merge per task.
+    map task; these counted tuples (not the raw rows) are then expanded into the
+    eight groupings. Percentiles are exact and spread over tasks (see
+    ``functions.ranks``). With ``accuracy`` they come from Spark's mergeable
+    quantile sketch over the raw rows instead (rank error at most n / accuracy,
+    values taken from the data rather than interpolated).
     """
     usd = F.col("salary_in_usd")
     rows = salaries.select("work_year", F.upper("experience_level").alias("experience_level"),
                            F.upper("company_size").alias("company_size"), "salary_in_usd")
+    all_of = [F.grouping(c).alias(f"_{c}") for c in SLICERS]
     if accuracy:
-        counted, c, q = rows.withColumn("_c", F.lit(1)), F.col("_c"), _quartiles(usd, accuracy=accuracy)
+        measured = rows.cube(*SLICERS).agg(
+            *all_of, F.count(F.lit(1)).alias("total_postings"), F.avg(usd).alias("avg_salary"),
+            F.percentile_approx(usd, list(QUARTILES), accuracy).cast("array<double>").alias("q"))
     else:
-        counted = (rows.groupBy("work_year", "experience_level", "company_size", "salary_in_usd")
-                   .agg(F.count(F.lit(1)).alias("_c")))
-        c = F.col("_c")
-        q = _quartiles(usd, c)
-    mean = F.sum(usd.cast("double") * c) / F.sum(F.when(usd.isNotNull(), c))
-    return (counted.cube("work_year", "experience_level", "company_size")
-            .agg(F.grouping("work_year").alias("_gy"), F.grouping("experience_level").alias("_gl"),
-                 F.grouping("company_size").alias("_gs"),
-                 F.sum(c).alias("total_postings"), mean.alias("avg_salary"), q.alias("_q"))
-            .select("work_year", "experience_level", "company_size",
-                    (F.col("_gy") == 1).alias("year_all"), (F.col("_gl") == 1).alias("level_all"),
-                    (F.col("_gs") == 1).alias("size_all"), F.col("total_postings").cast("bigint"), "avg_salary",
-                    F.col("_q").getItem(0).alias("median_salary"),
-                    F.col("_q").getItem(1).alias("salary_p25"),
-                    F.col("_q").getItem(2).alias("salary_p75")))
+        counted = rows.groupBy(*SLICERS, "salary_in_usd").agg(F.count(F.lit(1)).alias("c"))
+        sets = [[c for i, c in enumerate(SLICERS) if chosen >> i & 1] + ["salary_in_usd"] for chosen in range(8)]
+        grouped = (counted.groupingSets(sets, *SLICERS, "salary_in_usd").agg(*all_of, F.sum("c").alias("c"))
+                   .select(F.struct(*SLICERS, *[f"_{c}" for c in SLICERS]).alias("slice"), usd.alias("v"), "c"))
+        mean = F.sum(F.col("v").cast("double") * F.col("c")) / F.sum(F.when(F.col("v").isNotNull(), F.col("c")))
+        totals = grouped.groupBy("slice").agg(F.sum("c").alias("total_postings"), mean.alias("avg_salary"))
+        measured = totals.join(percentiles(grouped, "slice", QUARTILES), "slice", "left").select("slice.*", "*")
+    return measured.select(
+        *SLICERS, (F.col("_work_year") == 1).alias("year_all"), (F.col("_experience_level") == 1).alias("level_all"),
+        (F.col("_company_size") == 1).alias("size_all"), F.col("total_postings").cast("bigint"), "avg_salary",
+        *[F.col("q")[i].alias(name) for i, name in enumerate(("median_salary", "salary_p25", "salary_p75"))])
 
 
 def distinct_entity_counts(postings: DataFrame, listings: DataFrame) -> DataFrame:
@@ -183,15 +173,18 @@ def kpi_cards(salaries: DataFrame, postings: DataFrame, ai_market: DataFrame,
 
     Each table is aggregated once; the one-row results are unpivoted to
     (page, measure, value) rows and stacked. Salary percentiles are exact unless
-    ``accuracy`` asks for the approximate sketch (see ``_quartiles``).
+    ``accuracy`` asks for the approximate sketch (see ``sliced_salary_measures``).
     """
     usd = F.col("salary_in_usd")
-    q = _quartiles(usd, accuracy=accuracy)
+    if accuracy:
+        quartiles = salaries.agg(F.percentile_approx(usd, list(QUARTILES), accuracy).cast("array<double>").alias("q"))
+    else:
+        counted = salaries.groupBy(usd.alias("v")).agg(F.count(F.lit(1)).alias("c")).withColumn("g", F.lit(0))
+        quartiles = percentiles(counted, "g", QUARTILES).agg(F.first("q").alias("q"))  # one row, also of no salaries
     (latest,) = scalars(salaries, F.max("work_year"))
     y, y1 = F.col("work_year") == F.lit(latest), F.col("work_year") == F.lit(latest - 1 if latest else None)
     sal = salaries.agg(
         F.count("*").cast("double").alias("total_postings"), F.avg(usd).alias("avg_salary"),
-        q.getItem(0).alias("median_salary"), q.getItem(1).alias("salary_p25"), q.getItem(2).alias("salary_p75"),
         F.count_if(y).alias("_ny"), F.count_if(y1).alias("_ny1"),
         F.avg(F.when(y, usd)).alias("_my"), F.avg(F.when(y1, usd)).alias("_my1"))
     c = F.col("company")
@@ -213,11 +206,10 @@ def kpi_cards(salaries: DataFrame, postings: DataFrame, ai_market: DataFrame,
     return (rows(sal, [("executive", "total_postings", g("total_postings")),
                        ("executive", "avg_salary", g("avg_salary")),
                        ("salary", "avg_salary", g("avg_salary")),
-                       ("salary", "median_salary", g("median_salary")),
-                       ("salary", "salary_p25", g("salary_p25")),
-                       ("salary", "salary_p75", g("salary_p75")),
                        ("forecast", "yoy_posting_growth", growth(g("_ny"), g("_ny1"))),
                        ("forecast", "yoy_salary_growth", growth(g("_my"), g("_my1")))])
+            .unionByName(rows(quartiles, [("salary", "median_salary", g("q")[0]), ("salary", "salary_p25", g("q")[1]),
+                                          ("salary", "salary_p75", g("q")[2])]))
             .unionByName(rows(comp, [("executive", "total_companies", g("total_companies"))]))
             .unionByName(rows(mkt, [("executive", "remote_friendly_share", g("remote_friendly_share")),
                                     ("ai", "high_automation_risk_jobs", g("high_automation_risk_jobs")),

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from laborlens.functions.columns import LEVEL_CODES, LEVEL_RANKS, SIZE_RANKS, encode, pct
 from laborlens.functions.plan import numbered_top, scalars
+from laborlens.functions.ranks import percentiles
 
 CORRELATION_FEATURES = ("salary_in_usd", "work_year", "remote_ratio", "experience_rank",
                         "company_size_rank", "is_remote")
@@ -88,8 +89,8 @@ def density_curve(df: DataFrame, column: str, grid: int = 200, bins: int = 50) -
 def box_stats(df: DataFrame, value: str, by: str, accuracy: int | None = None) -> DataFrame:
     """Quartiles, whiskers (furthest values within 1.5 IQR) and outlier count per group.
 
-    Values are counted per (group, value) first; the exact percentiles weight
-    each distinct value by its count, and the whiskers are a second aggregate
+    Values are counted per (group, value) first; the exact percentiles are spread
+    over tasks (``functions.ranks``), and the whiskers are a second aggregate
     over the same counted table joined to the per-group quartiles. With
     ``accuracy`` the quartiles come from Spark's quantile sketch over the raw
     values (bounded memory per group, rank error at most n / accuracy).
@@ -97,7 +98,6 @@ def box_stats(df: DataFrame, value: str, by: str, accuracy: int | None = None) -
     v = F.col(value).cast("double")
     kept = df.where(F.col(by).isNotNull() & F.col(value).isNotNull())
     counted = kept.groupBy(by, v.alias("v")).agg(F.count("*").alias("c"))
-    q = F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("c"))
     if accuracy:
         quart = (kept.groupBy(by)
                  .agg(F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>").alias("q"),
@@ -105,7 +105,7 @@ def box_stats(df: DataFrame, value: str, by: str, accuracy: int | None = None) -
                  .select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                          F.col("q")[2].alias("q3")))
     else:
-        quart = (counted.groupBy(by).agg(q.alias("q"), F.sum("c").alias("n"))
+        quart = (percentiles(counted, by, (0.25, 0.5, 0.75))
                  .select(by, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                          F.col("q")[2].alias("q3")))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
@@ -155,11 +155,12 @@ def _pearson(y, x):
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
-def correlation_matrix(df: DataFrame, features=CORRELATION_FEATURES) -> DataFrame:
+def correlation_matrix(df: DataFrame, features=CORRELATION_FEATURES, target: str | None = None) -> DataFrame:
     """Pearson r for every ordered pair of features over pairwise-complete rows.
 
     One aggregate pass computes the co-moments of every unordered pair; the
-    result is mirrored, and the diagonal is 1 where the feature varies.
+    result is mirrored, and the diagonal is 1 where the feature varies. With a
+    ``target``, only its own pairs are computed and returned.
     """
     feats = list(features)
     cols = {f: F.col(f).cast("double") for f in feats}
@@ -168,11 +169,15 @@ def correlation_matrix(df: DataFrame, features=CORRELATION_FEATURES) -> DataFram
         aggs += [F.regr_count(cols[a], cols[a]).alias(f"n_{i}_{i}"),
                  F.regr_sxx(cols[a], cols[a]).alias(f"v_{i}")]
     for (i, a), (j, b) in combinations(enumerate(feats), 2):
+        if target and target not in (a, b):
+            continue
         aggs += [F.regr_count(cols[b], cols[a]).alias(f"n_{i}_{j}"), _pearson(cols[b], cols[a]).alias(f"r_{i}_{j}")]
     one = df.agg(*aggs)
     entries = []
     for i, a in enumerate(feats):
         for j, b in enumerate(feats):
+            if target and a != target:
+                continue
             if i == j:
                 n, r = F.col(f"n_{i}_{i}"), F.when((F.col(f"n_{i}_{i}") >= 2) & (F.col(f"v_{i}") > 0), F.lit(1.0))
             else:

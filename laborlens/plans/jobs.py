@@ -204,7 +204,8 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_drivers(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.salary_drivers(correlation_matrix(spark, folder))
+    features = profiling.encode_features(_t(spark, folder, "salary_records"))
+    return profiling.salary_drivers(profiling.correlation_matrix(features, target="salary_in_usd"))
 
 
 def rating_salary_fit(spark: SparkSession, folder: str) -> DataFrame:
