@@ -7,7 +7,7 @@ no result is ever built by joining one-row tables to each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.columns import growth
@@ -83,18 +83,19 @@ def _slice_year(salaries: DataFrame) -> DataFrame:
 
 def _yoy_frame(salaries: DataFrame) -> DataFrame:
     """Per slice: its latest year, that year's figures, and the prior year for the
-    whole table and for the slice. All joins are on the small (slice, year) table."""
-    sy = _slice_year(salaries)
-    latest = sy.groupBy("slice").agg(F.max("work_year").alias("selected_year"))
-    cur = sy.select("slice", F.col("work_year").alias("selected_year"), "n", "mean")
-    prior_slice = sy.select("slice", (F.col("work_year") + 1).alias("selected_year"),
-                            F.col("n").alias("prior_n"), F.col("mean").alias("prior_mean"))
-    prior_all = sy.where(F.col("slice") == "ALL").select(
-        (F.col("work_year") + 1).alias("selected_year"),
-        F.col("n").alias("prior_all_n"), F.col("mean").alias("prior_all_mean"))
-    return (latest.join(cur, ["slice", "selected_year"], "left")
-            .join(prior_slice, ["slice", "selected_year"], "left")
-            .join(prior_all, ["selected_year"], "left"))
+    whole table and for the slice. Salaries are read once; the windows run over one
+    row per slice and year."""
+    year, prior = F.col("work_year"), (-1, -1)
+    own = Window.partitionBy("slice").orderBy("work_year").rangeBetween(*prior)
+    whole = Window.orderBy("work_year").rangeBetween(*prior)
+    in_all = F.col("slice") == "ALL"
+    latest = F.row_number().over(Window.partitionBy("slice").orderBy(F.desc_nulls_last("work_year")))
+    return (_slice_year(salaries).where(year.isNotNull())
+            .select("slice", year.alias("selected_year"), "n", "mean", latest.alias("_latest"),
+                    F.max("n").over(own).alias("prior_n"), F.max("mean").over(own).alias("prior_mean"),
+                    F.max(F.when(in_all, F.col("n"))).over(whole).alias("prior_all_n"),
+                    F.max(F.when(in_all, F.col("mean"))).over(whole).alias("prior_all_mean"))
+            .where(F.col("_latest") == 1))
 
 
 def yoy_posting_growth(salaries: DataFrame) -> DataFrame:
