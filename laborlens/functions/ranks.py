@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborlens.functions.plan import broadcast_bounded, written
+
 _FINE = 256  # ranges per doubling of a value: each spans 0.3% of it
 
 
@@ -33,8 +35,9 @@ def percentiles(counted: DataFrame, by: str, at: Sequence[float]) -> DataFrame:
     def within(ranks, before, size):
         return F.filter(ranks, lambda r: (r.rank >= before) & (r.rank < before + size))
 
-    wanted = (sums.withColumn("ranks", within(ranks, F.col("before"), F.col("m"))).where(F.size("ranks") > 0)
-              .drop("m"))
+    # A few rows per group; where these are few too, values of other ranges are dropped without a shuffle.
+    wanted = broadcast_bounded(written(
+        sums.withColumn("ranks", within(ranks, F.col("before"), F.col("m"))).where(F.size("ranks") > 0).drop("m"), "wanted_ranks"))
     ordered = Window.partitionBy("g", "spread").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = F.col("before") + F.sum("c").over(ordered) - F.col("c")
     found = (rows.join(wanted, ["g", "spread"]).withColumn("earlier", earlier)

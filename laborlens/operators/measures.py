@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.columns import growth
-from laborlens.functions.plan import scalars
+from laborlens.functions.plan import scalars, written
 from laborlens.functions.ranks import percentiles
 
 
@@ -41,8 +41,9 @@ def sliced_salary_measures(salaries: DataFrame, accuracy: int | None = None) ->
     else:
         counted = rows.groupBy(*SLICERS, "salary_in_usd").agg(F.count(F.lit(1)).alias("c"))
         sets = [[c for i, c in enumerate(SLICERS) if chosen >> i & 1] + ["salary_in_usd"] for chosen in range(8)]
-        grouped = (counted.groupingSets(sets, *SLICERS, "salary_in_usd").agg(*all_of, F.sum("c").alias("c"))
-                   .select(F.struct(*SLICERS, *[f"_{c}" for c in SLICERS]).alias("slice"), usd.alias("v"), "c"))
+        grouped = written(counted.groupingSets(sets, *SLICERS, "salary_in_usd").agg(*all_of, F.sum("c").alias("c"))
+                          .select(F.struct(*SLICERS, *[f"_{c}" for c in SLICERS]).alias("slice"), usd.alias("v"), "c"),
+                          "sliced_salaries")
         mean = F.sum(F.col("v").cast("double") * F.col("c")) / F.sum(F.when(F.col("v").isNotNull(), F.col("c")))
         totals = grouped.groupBy("slice").agg(F.sum("c").alias("total_postings"), mean.alias("avg_salary"))
         measured = totals.join(percentiles(grouped, "slice", QUARTILES), "slice", "left").select("slice.*", "*")
