@@ -8,7 +8,8 @@ the skill-by-skill co-occurrence table, whose size is bounded by the square of
 the skill vocabulary, not by the number of postings.
 
 k-means runs every (k, start) pair at once as DataFrame iterations (many tiny
-separate fits would be dominated by per-job overhead); PCA uses MLlib.
+separate fits would be dominated by per-job overhead); the principal components
+come from products with the sparse co-occurrence table.
 Silhouettes need plain Euclidean distances, which MLlib's evaluator does not
 offer (it uses squared distances), so they come from a skill-by-skill distance
 table joined to each candidate partition.
@@ -16,13 +17,16 @@ table joined to each candidate partition.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import PCA
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laborlens.functions.plan import broadcast_bounded, scalars
+from laborlens.functions.plan import broadcast_bounded, scalars, written
 from laborlens.operators.skills import explode_skills
 from laborlens.session import checkpoint_dir
 
@@ -54,15 +58,19 @@ def _skill_grid(skills: DataFrame) -> DataFrame:
     return skills.crossJoin(skills.select(F.col("skill").alias("feature")))
 
 
+def _shares(matrix: DataFrame) -> DataFrame:
+    """(skill, feature, value): co-occurrence counts divided by the sum of their row."""
+    sums = matrix.groupBy("skill_1").agg(F.sum("co_postings").alias("_sum"))
+    return (matrix.join(sums, "skill_1")
+            .select(F.col("skill_1").alias("skill"), F.col("skill_2").alias("feature"),
+                    (F.col("co_postings") / F.col("_sum")).alias("value")))
+
+
 def skill_profiles(incidence: DataFrame, matrix: DataFrame) -> DataFrame:
     """(skill, feature, value): each skill's co-occurrence row divided by its sum,
     0 off the co-occurring pairs, on the diagonal and for a skill that never co-occurs."""
     skills = incidence.select("skill").distinct()
-    sums = matrix.groupBy("skill_1").agg(F.sum("co_postings").alias("_sum"))
-    shares = (matrix.join(F.broadcast(sums), "skill_1")
-              .select(F.col("skill_1").alias("skill"), F.col("skill_2").alias("feature"),
-                      (F.col("co_postings") / F.col("_sum")).alias("value")))
-    return (_skill_grid(skills).join(shares, ["skill", "feature"], "left")
+    return (_skill_grid(skills).join(_shares(matrix), ["skill", "feature"], "left")
             .select("skill", "feature", F.coalesce("value", F.lit(0.0)).alias("value")))
 
 
@@ -71,7 +79,7 @@ def standardize_profiles(profiles: DataFrame) -> DataFrame:
     deviation; 0 for every skill of a constant feature."""
     stats = profiles.groupBy("feature").agg(F.avg("value").alias("_m"), F.stddev_pop("value").alias("_sd"))
     z = F.when(F.col("_sd") > 0, (F.col("value") - F.col("_m")) / F.col("_sd")).otherwise(F.lit(0.0))
-    return profiles.join(F.broadcast(stats), "feature").select("skill", "feature", z.alias("z"))
+    return profiles.join(stats, "feature").select("skill", "feature", z.alias("z"))
 
 
 def skill_vectors(features: DataFrame) -> DataFrame:
@@ -240,24 +248,78 @@ def skill_clusters(features: DataFrame, restarts: int = 10, seed: int = 42) -> D
                     "silhouette"))
 
 
-def skill_projection(features: DataFrame, dims: int = 2) -> DataFrame:
-    """(skill, pc1, pc2): projection of each standardized profile on the two leading
-    principal components, each signed so its largest-magnitude loading is positive.
+def skill_projection(incidence: DataFrame, matrix: DataFrame, dims: int = 2, directions: int = 64,
+                     tolerance: float = 1e-10) -> DataFrame:
+    """(skill, pc1, pc2, ...): projection of each standardized profile on the ``dims``
+    leading principal components, each signed so its largest-magnitude loading is positive.
 
-    The profiles are already centred per feature, so MLlib's PCA (which centres
-    when it estimates the covariance, not when it projects) gives the
-    eigenvectors of X^T X, and its projection is X times them.
+    Subspace iteration: ``directions`` trial vectors are multiplied by Z'Z, Z being the
+    table of standardized profiles, until the leading ones no longer turn. Z itself is never
+    built. A product needs the shares of co-occurring pairs alone, as centring adds one
+    number per trial vector. Spark's driver holds ``directions`` numbers per skill.
+    With fewer skills than ``dims``, the remaining coordinates are 0.
     """
-    vectors = skill_vectors(features)
-    model = PCA(k=dims, inputCol="features", outputCol="_pc").fit(vectors)
-    pcs = model.pc.toArray()
-    signs = []
-    for j in range(dims):
-        col = pcs[:, j]
-        signs.append(1.0 if col[abs(col).argmax()] >= 0 else -1.0)
-    proj = vector_to_array(F.col("_pc"))
-    return model.transform(vectors).select(
-        "skill", *[(proj[j] * F.lit(signs[j])).alias(f"pc{j + 1}") for j in range(dims)])
+    shares = _shares(matrix)
+    lists = shares.groupBy("skill").agg(F.collect_list("feature").alias("features"), F.collect_list("value").alias("shares"))
+    rows = written(incidence.select("skill").distinct().join(lists, "skill", "left"), "skill_shares")
+    cells = rows.select(F.explode(F.arrays_zip("features", "shares")).alias("c")).select("c.*")
+    stats = {r["features"]: r for r in cells.groupBy("features").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("shares").alias("mean"), F.var_pop("shares").alias("var")).collect()}
+    names = sorted(r["skill"] for r in rows.select("skill").collect())
+    size, place = len(names), {s: i for i, s in enumerate(names)}
+    mean, scale = np.zeros(size), np.zeros(size)
+    for name, r in stats.items():  # all other values of the column are 0
+        m = r["mean"] * r["n"] / size
+        spread = (r["n"] * (r["var"] + (r["mean"] - m) ** 2) + (size - r["n"]) * m * m) / size
+        mean[place[name]], scale[place[name]] = m, spread ** -0.5 if spread > 0 else 0.0
+
+    def projected(batches: Iterator[pd.DataFrame], loads: np.ndarray) -> Iterator[tuple]:
+        """Each skill with its features' places, its shares and its row of Z times the vectors."""
+        centre = mean @ loads
+        for batch in batches:
+            for skill, features, values in batch.itertuples(index=False):
+                at = [place[f] for f in features] if features is not None else []
+                values = np.asarray(values if features is not None else [], dtype=float)
+                yield skill, at, values, values @ loads[at] - centre
+
+    def times(v: np.ndarray) -> np.ndarray:
+        """Z'Z v, summed up over tasks."""
+        loads = scale[:, None] * v
+
+        def task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums, all_rows = np.zeros_like(loads), np.zeros(loads.shape[1])
+            for _, at, values, y in projected(batches, loads):
+                sums[at] += np.outer(values, y)
+                all_rows += y
+            yield pd.DataFrame({"at": range(size), "w": list(sums - np.outer(mean, all_rows))})
+
+        out = np.zeros_like(loads)
+        for r in (rows.mapInPandas(task, "at int, w array<double>").groupBy("at")
+                  .agg(vector_to_array(Summarizer.sum(array_to_vector("w"))).alias("w")).collect()):
+            out[r["at"]] = r["w"]
+        return scale[:, None] * out
+
+    v = np.linalg.qr(np.random.default_rng(0).normal(size=(size, min(directions, size))))[0]
+    while size:
+        w = times(v)
+        values, turn = np.linalg.eigh(v.T @ w)
+        turn = turn[:, ::-1]
+        v, w, values = v @ turn, w @ turn, values[::-1]
+        missed = np.linalg.norm(w[:, :dims] - v[:, :dims] * values[:dims], axis=0)
+        if missed.max() <= tolerance * max(values[0], 1e-300):
+            break
+        v = np.linalg.qr(w)[0]
+    top = np.zeros((size, dims))
+    top[:, :v.shape[1]] = v[:, :dims]
+    if size:
+        top *= np.where(top[np.abs(top).argmax(axis=0), range(dims)] < 0, -1.0, 1.0)
+
+    def coordinates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = [(skill, *y) for skill, _, _, y in projected(batches, scale[:, None] * top)]
+        yield pd.DataFrame(found, columns=columns)
+
+    columns = ["skill", *[f"pc{j + 1}" for j in range(dims)]]
+    return rows.mapInPandas(coordinates, ", ".join(["skill string", *[f"{c} double" for c in columns[1:]]]))
 
 
 def cluster_members(clusters: DataFrame) -> DataFrame:

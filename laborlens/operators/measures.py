@@ -7,7 +7,10 @@ no result is ever built by joining one-row tables to each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.columns import growth
@@ -169,52 +172,72 @@ def ai_impact_measures(ai_market: DataFrame, ai_impact: DataFrame) -> DataFrame:
                       F.lit(ratio).cast("double").alias("avg_ai_workload_ratio"))
 
 
+PAGES = ("executive", "salary", "ai", "forecast")
+
+
 def kpi_cards(salaries: DataFrame, postings: DataFrame, ai_market: DataFrame,
-              ai_impact: DataFrame, accuracy: int | None = None) -> DataFrame:
-    """Headline numbers of the executive, salary, AI and forecast pages, unfiltered.
+              ai_impact: DataFrame, accuracy: int | None = None, page: str | None = None,
+              filters: Mapping[str, Column] | None = None, keep_filters: bool = False) -> DataFrame:
+    """Headline numbers of the executive, salary, AI and forecast pages, or of one ``page``.
+
+    ``filters`` maps the names of the first four arguments to conditions, as slicers do;
+    each reaches its own table alone. Growth compares the chosen salaries of their
+    latest year with all salaries of the year before, or with ``keep_filters`` with the
+    chosen ones.
 
-    Each table is aggregated once; the one-row results are unpivoted to
+    Each table that a page needs is aggregated once; the one-row results are unpivoted to
     (page, measure, value) rows and stacked. Salary percentiles are exact unless
     ``accuracy`` asks for the approximate sketch (see ``sliced_salary_measures``).
     """
-    usd = F.col("salary_in_usd")
-    if accuracy:
-        quartiles = salaries.agg(F.percentile_approx(usd, list(QUARTILES), accuracy).cast("array<double>").alias("q"))
-    else:
-        counted = salaries.groupBy(usd.alias("v")).agg(F.count(F.lit(1)).alias("c")).withColumn("g", F.lit(0))
-        quartiles = percentiles(counted, "g", QUARTILES).agg(F.first("q").alias("q"))  # one row, also of no salaries
-    (latest,) = scalars(salaries, F.max("work_year"))
-    y, y1 = F.col("work_year") == F.lit(latest), F.col("work_year") == F.lit(latest - 1 if latest else None)
-    sal = salaries.agg(
-        F.count("*").cast("double").alias("total_postings"), F.avg(usd).alias("avg_salary"),
-        F.count_if(y).alias("_ny"), F.count_if(y1).alias("_ny1"),
-        F.avg(F.when(y, usd)).alias("_my"), F.avg(F.when(y1, usd)).alias("_my1"))
-    c = F.col("company")
-    blank = c.isNull() | (c == "")
-    comp = postings.agg((F.count_distinct(F.when(~blank, F.lower(c)))
-                         + F.coalesce(F.max(F.when(blank, 1)), F.lit(0))).cast("double").alias("total_companies"))
-    mkt = ai_market.agg(
-        F.count_if(F.lower("automation_risk") == "high").cast("double").alias("high_automation_risk_jobs"),
-        F.try_divide(F.count_if(F.lower("remote_friendly") == "yes").cast("double"),
-                     F.count("*").cast("double")).alias("remote_friendly_share"))
-    imp = ai_impact.agg(F.avg("ai_workload_ratio").alias("avg_ai_workload_ratio"))
-
-    def rows(df: DataFrame, items: list[tuple[str, str, object]]) -> DataFrame:
-        return df.select(F.inline(F.array(*[
+    filters, tables = filters or {}, {"salaries": salaries, "postings": postings, "ai_market": ai_market,
+                                      "ai_impact": ai_impact}
+    if page not in (None, *PAGES) or filters.keys() - tables.keys():
+        raise ValueError(f"pages are {PAGES}, filters are for {tuple(tables)}")
+    chosen = {name: df.where(filters[name]) if name in filters else df for name, df in tables.items()}
+    usd, g, parts = F.col("salary_in_usd"), F.col, []
+
+    def shown(*pages: str) -> bool:
+        return page is None or page in pages
+
+    def add(df: DataFrame, *items: tuple[str, str, Column]) -> None:
+        parts.append(df.select(F.inline(F.array(*[
             F.struct(F.lit(p).alias("page"), F.lit(m).alias("measure"), v.cast("double").alias("value"))
-            for p, m, v in items])))
-
-    g = F.col
-    return (rows(sal, [("executive", "total_postings", g("total_postings")),
-                       ("executive", "avg_salary", g("avg_salary")),
-                       ("salary", "avg_salary", g("avg_salary")),
-                       ("forecast", "yoy_posting_growth", growth(g("_ny"), g("_ny1"))),
-                       ("forecast", "yoy_salary_growth", growth(g("_my"), g("_my1")))])
-            .unionByName(rows(quartiles, [("salary", "median_salary", g("q")[0]), ("salary", "salary_p25", g("q")[1]),
-                                          ("salary", "salary_p75", g("q")[2])]))
-            .unionByName(rows(comp, [("executive", "total_companies", g("total_companies"))]))
-            .unionByName(rows(mkt, [("executive", "remote_friendly_share", g("remote_friendly_share")),
-                                    ("ai", "high_automation_risk_jobs", g("high_automation_risk_jobs")),
-                                    ("ai", "remote_friendly_share", g("remote_friendly_share"))]))
-            .unionByName(rows(imp, [("ai", "avg_ai_workload_ratio", g("avg_ai_workload_ratio"))])))
-
+            for p, m, v in items if shown(p)]))))
+
+    if shown("executive", "salary"):
+        add(chosen["salaries"].agg(F.count("*").alias("n"), F.avg(usd).alias("mean")),
+            ("executive", "total_postings", g("n")), ("executive", "avg_salary", g("mean")),
+            ("salary", "avg_salary", g("mean")))
+    if shown("forecast"):
+        (latest,) = scalars(chosen["salaries"], F.max("work_year"))
+        this, prior = F.lit(latest), F.lit(None if latest is None else latest - 1)
+        counted = [F.count(F.lit(1)).alias("n"), F.avg(usd).alias("mean")]
+        now = chosen["salaries"].where(g("work_year") == this).agg(*counted)
+        then = (chosen["salaries"] if keep_filters else salaries).where(g("work_year") == prior).agg(*counted)
+        both = (now.select(F.struct("*").alias("now")).unionByName(then.select(F.struct("*").alias("then")), True)
+                .agg(F.max("now").alias("now"), F.max("then").alias("then")))
+        add(both, ("forecast", "yoy_posting_growth", growth(g("now.n"), g("then.n"))),
+            ("forecast", "yoy_salary_growth", growth(g("now.mean"), g("then.mean"))))
+    if shown("salary"):
+        if accuracy:
+            sketch = F.percentile_approx(usd, list(QUARTILES), accuracy).cast("array<double>")
+            quartiles = chosen["salaries"].agg(sketch.alias("q"))
+        else:
+            counts = (chosen["salaries"].groupBy(usd.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+                      .withColumn("g", F.lit(0)))
+            quartiles = percentiles(counts, "g", QUARTILES).agg(F.first("q").alias("q"))  # one row, also of no salaries
+        add(quartiles, *[("salary", m, g("q")[i]) for i, m in enumerate(("median_salary", "salary_p25", "salary_p75"))])
+    if shown("executive"):
+        c = F.col("company")
+        blank = c.isNull() | (c == "")
+        add(chosen["postings"].agg((F.count_distinct(F.when(~blank, F.lower(c)))
+                                    + F.coalesce(F.max(F.when(blank, 1)), F.lit(0))).alias("n")),
+            ("executive", "total_companies", g("n")))
+    if shown("executive", "ai"):
+        share = F.try_divide(F.count_if(F.lower("remote_friendly") == "yes").cast("double"), F.count("*").cast("double"))
+        add(chosen["ai_market"].agg(F.count_if(F.lower("automation_risk") == "high").alias("high"), share.alias("share")),
+            ("executive", "remote_friendly_share", g("share")), ("ai", "high_automation_risk_jobs", g("high")),
+            ("ai", "remote_friendly_share", g("share")))
+    if shown("ai"):
+        add(chosen["ai_impact"].agg(F.avg("ai_workload_ratio").alias("mean")), ("ai", "avg_ai_workload_ratio", g("mean")))
+    return reduce(DataFrame.unionByName, parts)

@@ -1,17 +1,18 @@
 """Narrative summaries: headline statistics plus one generated English sentence.
 
-Each summary is a handful of aggregates over a fact table (one pass each,
-reduced map-side), combined as one-row frames; the sentence is assembled with
+Each summary is a handful of aggregates over a fact table, reduced map-side and
+combined by a last aggregate over their few rows; the sentence is assembled with
 ``format_number`` / ``concat`` on the JVM, so no row reaches Python.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.columns import LEVEL_LABELS, relabel, skill_items
-from laborlens.functions.plan import numbered_top
 from laborlens.operators.skills import skilled_postings
 
 
@@ -20,33 +21,37 @@ def _num(c: Column, digits: int) -> Column:
     return F.format_number(F.bround(c, digits), digits)
 
 
-def executive_summary(salaries: DataFrame) -> DataFrame:
+def executive_summary(salaries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Row count, mean salary, most common level and its share, share of fully
     remote rows, latest year and the change in mean between the last two years
-    present, with a one-sentence market summary."""
-    totals = salaries.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.avg("salary_in_usd").alias("avg_salary"),
-        F.count("experience_level").alias("_with_level"),
-        F.try_divide(F.count_if(F.col("remote_ratio") == 100) * 100.0, F.count(F.lit(1))).alias("remote_pct"))
-    levels = (salaries.where(F.col("experience_level").isNotNull())
-              .groupBy("experience_level").agg(F.count(F.lit(1)).alias("n"))
-              .agg(F.min_by(F.struct("experience_level", "n"),
-                            F.struct(-F.col("n"), F.col("experience_level"))).alias("top")))
-    yearly = (salaries.groupBy("work_year").agg(F.avg("salary_in_usd").alias("mean"))
-              .orderBy(F.desc("work_year")).limit(2)
-              .agg(F.max("work_year").alias("latest_year"),
-                   F.max_by("mean", "work_year").alias("_last_mean"),
-                   F.min_by("mean", "work_year").alias("_prev_mean"),
-                   F.count(F.lit(1)).alias("_years")))
-    yoy = F.when(F.col("_years") >= 2,
-                 (F.try_divide(F.col("_last_mean"), F.col("_prev_mean")) - 1.0) * 100.0)
-    out = (totals.crossJoin(levels).crossJoin(yearly)
-           .select("total_rows", "avg_salary",
-                   relabel(F.col("top.experience_level"), LEVEL_LABELS).alias("top_level"),
-                   F.try_divide(F.col("top.n") * 100.0, F.col("_with_level")).alias("top_level_pct"),
-                   "remote_pct", F.col("latest_year").cast("int").alias("latest_year"),
-                   yoy.alias("yoy_change_pct")))
+    present, with a one-sentence market summary.
+
+    One row for the whole table, or one per combination of the columns ``by`` (NULL a
+    value of its own). Salaries are read once: totals, levels and years are grouping
+    sets of one aggregate, and what follows sees one row per level and year.
+    """
+    n, usd = F.count(F.lit(1)), F.avg("salary_in_usd")
+    sets = [[*by], [*by, "_level"], [*by, "_year"]]
+    stats = (salaries.select(*by, "salary_in_usd", "remote_ratio", F.col("experience_level").alias("_level"),
+                             F.col("work_year").alias("_year"))
+             .groupingSets(sets, *by, "_level", "_year")
+             .agg(n.alias("n"), usd.alias("mean"), F.count_if(F.col("remote_ratio") == 100).alias("remote"),
+                  (F.grouping("_level") == 0).alias("_by_level"), (F.grouping("_year") == 0).alias("_by_year")))
+    whole = ~F.col("_by_level") & ~F.col("_by_year")
+    level, year = F.col("_level").isNotNull(), F.col("_year").isNotNull()
+    years = F.sort_array(F.collect_list(F.when(year, F.struct("_year", "mean"))), asc=False)
+    last, before = F.get("_years", F.lit(0)), F.get("_years", F.lit(1))
+    out = (stats.groupBy(*by).agg(
+        F.coalesce(F.sum(F.when(whole, F.col("n"))), F.lit(0)).alias("total_rows"),
+        F.max(F.when(whole, F.col("mean"))).alias("avg_salary"),
+        F.min(F.when(level, F.struct((-F.col("n")).alias("n"), F.col("_level").alias("level")))).alias("_top"),
+        F.sum(F.when(level, F.col("n"))).alias("_with_level"),
+        F.sum(F.when(whole, F.col("remote"))).alias("_remote"), years.alias("_years"))
+        .select(*by, "total_rows", "avg_salary", relabel(F.col("_top.level"), LEVEL_LABELS).alias("top_level"),
+                F.try_divide(F.col("_top.n") * -100.0, F.col("_with_level")).alias("top_level_pct"),
+                F.try_divide(F.col("_remote") * 100.0, F.col("total_rows")).alias("remote_pct"),
+                last["_year"].cast("int").alias("latest_year"),
+                ((F.try_divide(last["mean"], before["mean"]) - 1.0) * 100.0).alias("yoy_change_pct")))
     change = F.when(F.col("yoy_change_pct").isNull(), F.lit(""))
     change = change.when(F.col("yoy_change_pct") > 0, F.concat(
         F.lit(", and the mean rose "), _num(F.col("yoy_change_pct"), 1), F.lit("% over the year before")))
@@ -62,27 +67,38 @@ def executive_summary(salaries: DataFrame) -> DataFrame:
     return out.withColumn("summary", summary)
 
 
-def skill_demand_summary(postings: DataFrame) -> DataFrame:
+def skill_demand_summary(postings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Posting count, distinct skills, top skill and its share of postings and
     the five most listed skills of postings with a skill list, plus a sentence.
 
+    One row for all of them, or one per combination of the columns ``by`` (any that
+    ``skilled_postings`` returns; NULL a value of its own).
+
     Items are first counted per (posting, skill), a key with no hot value, so a
     skill listed by most postings is reduced across many tasks before the
-    per-skill shuffle.
+    per-skill shuffle. Each task keeps its own first five skills before they are ranked.
     """
-    skilled = skilled_postings(postings)
-    per_pair = (skilled.select("job_id", F.explode(skill_items("extracted_skills")).alias("skill"))
-                .groupBy("job_id", "skill").agg(F.count(F.lit(1)).alias("m")))
-    per_skill = per_pair.groupBy("skill").agg(F.sum("m").alias("items"), F.count(F.lit(1)).alias("listing"))
-    top5 = (numbered_top(per_skill, [F.desc("items"), F.asc("skill")], 5)
-            .agg(F.array_sort(F.collect_list(F.struct("position", "skill", "listing"))).alias("top")))
-    counts = skilled.agg(F.count(F.lit(1)).alias("postings"))
-    distinct = per_skill.agg(F.count(F.lit(1)).alias("distinct_skills"))
-    out = (counts.crossJoin(distinct).crossJoin(top5)
-           .select("postings", "distinct_skills",
-                   F.element_at("top", 1)["skill"].alias("top_skill"),
-                   F.try_divide(F.element_at("top", 1)["listing"] * 100.0, F.col("postings"))
-                   .alias("top_skill_share_pct"),
+    skilled = skilled_postings(postings).select(
+        *[F.col(c).alias(f"_{i}") for i, c in enumerate(by)], "job_id", "extracted_skills")
+    keys = [f"_{i}" for i in range(len(by))]
+    per_pair = (skilled.select(*keys, "job_id", F.explode(skill_items("extracted_skills")).alias("skill"))
+                .groupBy(*keys, "job_id", "skill").agg(F.count(F.lit(1)).alias("m")))
+    per_skill = (per_pair.groupBy(*keys, "skill")
+                 .agg(F.sum("m").alias("items"), F.count(F.lit(1)).alias("listing")))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("items"), F.asc("skill")))
+    top5 = per_skill.withColumn("position", place).where("position <= 5")
+    stacked = (skilled.groupBy(*keys).agg(F.count(F.lit(1)).alias("postings"))
+               .unionByName(per_skill.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_skills")),
+                            allowMissingColumns=True)
+               .unionByName(top5.select(*keys, F.struct("position", "skill", "listing").alias("top")),
+                            allowMissingColumns=True))
+    first = F.get("top", F.lit(0))
+    out = (stacked.groupBy(*keys).agg(F.coalesce(F.sum("postings"), F.lit(0)).alias("postings"),
+                                      F.coalesce(F.sum("distinct_skills"), F.lit(0)).alias("distinct_skills"),
+                                      F.array_sort(F.collect_list("top")).alias("top"))
+           .select(*[F.col(k).alias(c) for k, c in zip(keys, by)], "postings", "distinct_skills",
+                   first["skill"].alias("top_skill"),
+                   F.try_divide(first["listing"] * 100.0, F.col("postings")).alias("top_skill_share_pct"),
                    F.array_join(F.col("top.skill"), ", ").alias("top_5")))
     share = _num(F.col("top_skill_share_pct"), 1)
     lead = F.when(F.col("top_skill_share_pct") > 50, F.concat(

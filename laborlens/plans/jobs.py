@@ -327,7 +327,8 @@ def skill_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skill_projection(spark: SparkSession, folder: str) -> DataFrame:
-    return clustering.skill_projection(standardize_profiles(spark, folder))
+    incidence = skill_incidence(spark, folder)
+    return clustering.skill_projection(incidence, clustering.skill_cooccurrence_matrix(incidence))
 
 
 def cluster_members(spark: SparkSession, folder: str) -> DataFrame:
