@@ -68,6 +68,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark finds it on, for readers and writers other
+    than Spark's: these would take a path without one for a local path."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.makeQualified(place).toUri().toString()
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder for one run's tables and stream checkpoints, under the
     shared checkpoint folder (see ``checkpoint_dir``)."""
