@@ -1,7 +1,7 @@
 """Chat records of several layouts as training text with a loss mask.
 
 A table's nested field paths are hashed, and the hash selects a declarative
-mapping that turns its records into canonical turns (conv_id, turn, role, text).
+mapping that turns its records into canonical turns (turn, role, text).
 """
 
 from __future__ import annotations
@@ -52,7 +52,8 @@ MAPPINGS = {fingerprint(fields): (frozenset(fields), turns) for fields, turns in
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
-    """``records`` of any known layout as rows (conv_id, turn, role, text).
+    """``records`` of any known layout as rows (conv_id, turns), turns being an array of
+    (turn, role, text). A record without turns has an empty one.
 
     Other columns are ignored. Where a table has the fields of several layouts,
     the first in the list above counts; a table of none is an error.
@@ -60,8 +61,7 @@ def canonical_turns(records: DataFrame) -> DataFrame:
     paths = field_paths(records.schema)
     for key, (fields, turns) in MAPPINGS.items():
         if fingerprint(paths & fields) == key:
-            return (records.select("conv_id", F.explode(F.expr(turns)).alias("t"))
-                    .select("conv_id", "t.turn", "t.role", "t.text"))
+            return records.select("conv_id", F.coalesce(F.expr(turns), F.array()).alias("turns"))
     raise ValueError(f"no mapping for a table with the fields {sorted(paths)}")
 
 
@@ -84,13 +84,14 @@ def _unescaped_role(role: Column) -> Column:
     return F.replace(F.replace(_unescaped(role), F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
 
 
-def format_chats(turns: DataFrame) -> DataFrame:
-    """One row per conversation: conv_id and its training text in ``segments``.
+def format_chats(records: DataFrame) -> DataFrame:
+    """One row per conversation of ``canonical_turns``: conv_id and its training text in
+    ``segments``. The turns of a conversation may stand in several rows.
 
     A segment is a piece of text and whether the loss counts on it; the text of a
     conversation is all pieces one after another. Each turn is a start mark with
     the role, the escaped text and an end mark; the loss counts on the texts of
-    the assistant alone. Turns stand in the order of ``turn`` (null first), ties by
+    the assistant alone. A conversation without turns has an empty text. Turns stand in the order of ``turn`` (null first), ties by
     role and text; repeated rows are repeated turns. Null roles and texts count as
     empty; turns without a conv_id form one conversation.
     """
@@ -101,8 +102,11 @@ def format_chats(turns: DataFrame) -> DataFrame:
                        piece(_escaped(t["text"]), t["role"] == TRAINED_ROLE),
                        piece(F.lit(TURN_END), no))
 
-    turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    return (turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
+    filled = F.transform("turns", lambda t: F.struct(
+        t["turn"].alias("turn"), F.coalesce(t["role"], F.lit("")).alias("role"),
+        F.coalesce(t["text"], F.lit("")).alias("text")))
+    return (records.select("conv_id", filled.alias("turns"))
+            .groupBy("conv_id").agg(F.array_sort(F.flatten(F.collect_list("turns"))).alias("turns"))
             .select("conv_id", F.flatten(F.transform("turns", pieces)).alias("segments")))
 
 

@@ -6,13 +6,13 @@ import math
 import re
 from collections import Counter
 from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ITEMS_PER_INDEX = 10_000
 _BLOCKS = 64
 _K1, _B = 1.2, 0.75
 _RUN = 3
@@ -37,18 +37,32 @@ def overlap(part: list[str], passage: list[str]) -> float:
     return len(own & runs(passage)) / len(own)
 
 
+class Statistics(NamedTuple):
+    n_items: int
+    mean_length: float
+    frequencies: Counter  # of each word, the number of items with it
+
+
+def statistics(items: list[tuple[int, str]]) -> Statistics:
+    """What BM25 needs to know of all items; those without words don't count."""
+    bags = [b for _, t in items if (b := Counter(words(t)))]
+    return Statistics(len(bags), sum(b.total() for b in bags) / max(1, len(bags)), Counter(t for b in bags for t in b))
+
+
 class ItemIndex:
     """An inverted index of items with the largest impact of each term per block of items.
 
     The impact of a term is its BM25 weight in the item as a share of the item's total,
-    so a passage with all words of an item scores 1.
+    so a passage with all words of an item scores 1. Word frequencies and the mean length are
+    those of ``benchmark``, all items that these are part of.
     """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], benchmark: Statistics | None = None):
         items = [(i, t) for i, t in items if words(t)]
         bags = [Counter(words(t)) for _, t in items]
         lengths = [sum(b.values()) for b in bags]
-        mean, df = sum(lengths) / max(1, len(items)), Counter(t for b in bags for t in b)
+        n_items, mean, frequencies = benchmark or statistics(items)
+        df = {t: frequencies[t] for b in bags for t in b}
         self.items = [(i, *parts(t)) for i, t in items]
         self.longest = max(lengths, default=1)
         self.block = max(1, math.ceil(len(items) / _BLOCKS))
@@ -56,7 +70,7 @@ class ItemIndex:
         self.bounds = np.zeros((len(df), _BLOCKS), dtype=np.float32)
         self.postings: list[list[tuple[int, float]]] = [[] for _ in df]
         for d, (bag, length) in enumerate(zip(bags, lengths)):
-            idf = {t: math.log(1 + (len(items) - df[t] + 0.5) / (df[t] + 0.5)) for t in bag}
+            idf = {t: math.log(1 + (n_items - df[t] + 0.5) / (df[t] + 0.5)) for t in bag}
             raw = {t: idf[t] * n * (_K1 + 1) / (n + _K1 * (1 - _B + _B * length / mean)) for t, n in bag.items()}
             total = sum(raw.values())
             for t, w in raw.items():
@@ -102,10 +116,9 @@ class ItemIndex:
                 for x in lists[:pivot]:
                     forward(x, item)
 
-    def hits(self, text: str | None, least: float, least_overlap: float) -> list[tuple[int, float, float, float]]:
-        """Items found in a text. Passages are twice as long as the longest item and
-        overlap by half, so each occurrence lies within one of them."""
-        tokens = words(text)
+    def hits(self, tokens: list[str], least: float, least_overlap: float) -> list[tuple[int, float, float, float]]:
+        """Items found in the words of a text. Passages are twice as long as the longest item
+        and overlap by half, so each occurrence lies within one of them."""
         if not tokens or not self.items:
             return []
         step, n = self.longest, len(self.terms)
@@ -128,15 +141,31 @@ class ItemIndex:
                 q, a = overlap(question, passage), overlap(answer, passage)
                 if min(q, a) >= least_overlap and score > best.get(item, (0, 0))[1]:
                     best[item] = (item, score, q, a)
-        return sorted(best.values())
+        return list(best.values())
 
 
-def _searching(index: ItemIndex, least: float, least_overlap: float):
+def item_indexes(items: list[tuple[int, str]]) -> list[ItemIndex]:
+    """Indexes of items of similar length, at most four times that of the shortest, lest a
+    long item makes the passages too wide for short ones."""
+    groups: dict[int, list[tuple[int, str]]] = {}
+    for item in items:
+        groups.setdefault((len(words(item[1])).bit_length() + 1) // 2, []).append(item)
+    whole = statistics(items)
+    return [ItemIndex(group, whole) for _, group in sorted(groups.items())]
+
+
+def _searching(indexes: list[ItemIndex], least: float, least_overlap: float):
     names = ("item_id", "score", "question", "answer")
 
+    def hits(text: str | None) -> list[dict]:
+        tokens, best = words(text), {}
+        for hit in (h for index in indexes for h in index.hits(tokens, least, least_overlap)):
+            best[hit[0]] = max(best.get(hit[0], hit), hit)
+        return [dict(zip(names, best[i])) for i in sorted(best)]
+
     @F.pandas_udf(_HITS)
     def search(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: [dict(zip(names, h)) for h in index.hits(t, least, least_overlap)])
+        return texts.map(hits)
 
     return search
 
@@ -147,15 +176,12 @@ def benchmark_hits(text: Column, benchmark: DataFrame, least: float = 0.7, least
     An item is found where a passage reaches a BM25 score of ``least`` (1: all of its
     words) and has the share ``least_overlap`` of the three-word runs of both its
     question and its answer. Null and blank texts and items have no hits; items that
-    share an item_id count as one. Benchmarks are indexed in parts of bounded size.
+    share an item_id count as one. Every task holds the whole benchmark, which is small
+    beside the documents.
     """
-    n_parts, found = math.ceil(benchmark.count() / ITEMS_PER_INDEX), F.array().cast(_HITS)
-    at = F.pmod(F.xxhash64("item_id", "text"), F.lit(max(1, n_parts)))
-    for part in range(n_parts):
-        items = benchmark.where(at == part).select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-        index = ItemIndex([tuple(r) for r in items.orderBy("item_id", "text").collect()])
-        found = F.concat(found, _searching(index, least, least_overlap)(text))
-    return found
+    items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL")
+    indexes = item_indexes([tuple(r) for r in items.orderBy("item_id", "text").collect()])
+    return _searching(indexes, least, least_overlap)(text)
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

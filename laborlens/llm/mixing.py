@@ -16,6 +16,7 @@ from laborlens.llm.storage import stored
 
 _ORDER_BITS = 14  # a source's documents are put in order in 2**14 buckets
 _STEPS = 30
+_ADDED = ("mix_tokens", "mix_pass", "mix_block", "mix_order")
 
 
 def n_tokens(text: Column) -> Column:
@@ -65,7 +66,8 @@ def mix_sources(documents: DataFrame, max_repeats: float = 2.0, target_entropy:
     the mixture's proportions and in a new order.
 
     Returns the columns of ``documents`` and mix_tokens, mix_pass (0, 1, ...),
-    mix_block and mix_order (order within the block). Null sources count as one
+    mix_block and mix_order (order within the block); columns that ``documents`` has
+    under these names, from an earlier mixture say, are replaced. Null sources count as one
     source with an empty name, a text without tokens as one token. Repeated rows
     are separate documents. No rows give no rows. With ``tokens``, an expression over
     ``row``, documents need no text.
@@ -101,6 +103,7 @@ def mix_sources(documents: DataFrame, max_repeats: float = 2.0, target_entropy:
     return (rows.join(starts, ["source", "bucket"]).withColumn("start", start)
             .withColumn("passes", passes).where("passes > 0")
             .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)))
-            .select("row.*", F.col("tokens").alias("mix_tokens"), "mix_pass",
+            .select(*[F.col("row").getField(c).alias(c) for c in documents.columns if c.lower() not in _ADDED],
+                    F.col("tokens").alias("mix_tokens"), "mix_pass",
                     F.floor(at / F.col("part") * n_blocks).cast("int").alias("mix_block"),
                     F.xxhash64(F.col("order"), F.col("mix_pass")).alias("mix_order")))

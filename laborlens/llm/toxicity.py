@@ -97,13 +97,15 @@ class Chain:
 def fit_chain(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...] = CATEGORIES,
               max_labelled: int = MAX_LABELLED, folds: int = FOLDS) -> Chain | None:
     """Fit on at most ``max_labelled`` rows of ``labels`` (those with the smallest
-    hashes of doc_id) that have every category as 0 or 1.
+    hashes of doc_id) that have every category as 0 or 1. Of several such rows for one
+    document, a category counts as 1 where any of them says so.
 
     A later category learns from probabilities of the earlier ones given by models
     that have not seen the row. None where the rows don't tell the categories apart.
     Spark's driver gets the places of telling words in these rows, not their texts.
     """
-    usable = labels.where(" AND ".join(f"{c} IN (0, 1)" for c in categories)).dropDuplicates(["doc_id"])
+    usable = (labels.where(" AND ".join(f"{c} IN (0, 1)" for c in categories))
+              .groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories]))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled).select("doc_id", *categories)
 
     rows = stored(documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id"), "toxicity_sample")

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.llm.storage import stored
-from laborlens.session import work_dir
+from laborlens.session import full_uri, work_dir
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 ARCHIVE_BYTES = 1 << 30
@@ -79,15 +79,17 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
 
     Of equal payloads of at least ``min_revisit_bytes``, the row with the smallest
     page_id is a response and others revisit it; shorter ones are all responses. A null
-    html is an empty payload; rows without page_id are responses. Only listed archives
+    html is an empty payload; rows without page_id are responses, and so is each of several
+    equal rows with the smallest page_id. Only listed archives
     count: files of failed or repeated tasks are in no list.
     """
     rows = (pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
             .withColumn("sha1", F.sha1("payload")))
     first = rows.groupBy("sha1").agg(F.min("page_id").alias("first_id"))
     earlier = (F.col("first_id") != F.col("page_id")) & (F.octet_length("payload") >= min_revisit_bytes)
-    local = fs.FileSystem.from_uri(folder)
-    local[0].create_dir(local[1])
+    folder = full_uri(pages.sparkSession, folder)
+    files, place = fs.FileSystem.from_uri(folder)
+    files.create_dir(place)
     records = rows.join(first, "sha1").select("page_id", "url", "payload", "sha1",
                                               F.when(earlier, F.col("first_id")).alias("refers_to"))
     return stored(records.mapInArrow(_writer(folder, archive_bytes), "path string, n_records bigint"), "archive_lists")

@@ -1,5 +1,6 @@
 """Each operation against a plain restatement of it, over small rows made up for the tests."""
 
+import base64
 import hashlib
 import io
 import math
@@ -71,10 +72,31 @@ def test_chats_of_all_layouts_read_back_as_written(spark):
         1: [("sys<|\n%", odd), ("assistant", odd), ("", "")], 2: [("user", odd), ("assistant", "é😀")]}
     learned = {r.conv_id: r for r in chat.chat_summary(chat.format_chats(turns)).collect()}
     assert learned[2].loss_sha256 == hashlib.sha256("é😀".encode()).hexdigest() and learned[2].loss_chars == 2
+    said = f"user\n{odd}\nassistant\né😀\n"
+    assert learned[2].turns_sha256 == hashlib.sha256(said.encode()).hexdigest() and learned[2].n_turns == 2
+    marks = len("<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n")
+    assert learned[2].formatted_chars == marks + len(odd) + 4 + 2  # one more backslash for each of the 4 openings in it
     with pytest.raises(ValueError):
         chat.canonical_turns(spark.range(1))
 
 
+def test_chats_without_turns_stay(spark):
+    listed = spark.createDataFrame([(1, None), (2, []), (3, [("user", "hi")])],
+                                   "conv_id bigint, messages array<struct<role: string, content: string>>")
+    found = {r.conv_id: r for r in chat.chat_summary(chat.format_chats(chat.canonical_turns(listed))).collect()}
+    assert {i: (r.n_turns, r.loss_chars, r.formatted_chars > 0) for i, r in found.items()} == {
+        1: (0, 0, False), 2: (0, 0, False), 3: (1, 0, True)}
+    assert chat.chat_summary(chat.format_chats(chat.canonical_turns(listed.limit(0)))).count() == 0
+
+
+def test_chats_of_one_row_per_turn(spark):
+    rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (None, None, None, None), (1, 1, "assistant", "b")]
+    turns = chat.canonical_turns(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    found = chat.format_chats(turns).select("conv_id", chat.read_turns(chat.training_text(F.col("segments"))).alias("t"))
+    assert {r.conv_id: [tuple(t) for t in r.t] for r in found.collect()} == {
+        1: [("user", "a"), ("assistant", "b"), ("assistant", "b")], None: [("", "")]}
+
+
 def test_mixture_uses_every_document_within_the_limit(documents, nothing, texts):
     uses = Counter(r.doc_id for r in mixing.mix_sources(documents, max_repeats=3.0).collect())
     assert set(uses) == set(texts) and max(uses.values()) <= 4
@@ -88,6 +110,25 @@ def test_mixture_uses_every_document_within_the_limit(documents, nothing, texts)
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mixture_of_a_mixture_has_each_column_once(documents):
+    again = mixing.mix_sources(mixing.mix_sources(documents).withColumnRenamed("mix_pass", "MIX_PASS"))
+    assert again.columns == [*documents.columns, "mix_tokens", "mix_pass", "mix_block", "mix_order"]
+    assert again.count() >= documents.count()
+
+
+def test_every_block_of_a_mixture_has_the_same_proportions(spark):
+    rows = [(i, "w " * 10, "big" if i % 10 else "small") for i in range(20_000)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixing.mix_sources(documents, max_repeats=3.0, block_tokens=40_000)
+    uses = mixed.groupBy("source").count().collect()
+    share = {r["source"]: r["count"] / sum(u["count"] for u in uses) for r in uses}
+    # The small source, a ninth of the big one, is used three times as often.
+    assert share["small"] == pytest.approx(3 / 12, abs=0.001)
+    blocks = mixed.groupBy("mix_block").agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("source") == "small").cast("int")).alias("small"))
+    for r in blocks.collect():
+        assert r["n"] == pytest.approx(4_000, rel=0.05) and r["small"] == pytest.approx(share["small"], abs=0.01)
+
+
 def test_dart_signatures_agree_as_often_as_sets_overlap():
     a, b = np.arange(1, 301, dtype=np.uint64), np.arange(101, 401, dtype=np.uint64)
     owners = np.repeat([0, 1], 300)
@@ -127,6 +168,17 @@ def test_benchmark_items_are_found_within_long_texts(spark, documents, nothing):
         assert {d for d, _ in index.search(terms, least)} == {d for d, s in scores.items() if s >= least}
 
 
+def test_long_items_do_not_widen_the_passages_of_short_ones(spark):
+    rng = random.Random(4)
+    short, long = f"{text_of(rng, 12)}? {text_of(rng, 4)}.", f"{text_of(rng, 3000)}? {text_of(rng, 9)}."
+    bench = spark.createDataFrame([(1, short), (2, long)], "item_id bigint, text string")
+    words = short.split()
+    scattered = " ".join(f"{' '.join(words[i:i + 4])} {text_of(rng, 400)}" for i in range(0, len(words), 4))
+    docs = spark.createDataFrame([(1, scattered), (2, f"{text_of(rng, 70)} {long} {short}")], "doc_id bigint, text string")
+    found = decontamination.contaminated(docs, bench).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 1), (2, 2)]
+
+
 def test_token_counts_are_the_librarys(documents):
     from sentencepiece import SentencePieceProcessor
 
@@ -145,15 +197,26 @@ def test_archives_return_all_pages(spark):
     read = web_archive.archived_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
     assert {(r.page_id, r.record_type, r.refers_to, r.payload_bytes) for r in read} == {
         (1, "response", None, 7), (3, "revisit", 1, 7), (2, "response", None, 0), (5, "revisit", 2, 0), (None, "response", None, 7)}
+    payload = {i: (html or "").encode() for i, _, html in rows}
+    assert all(r.payload_digest == base64.b32encode(hashlib.sha1(payload[r.page_id]).digest()).decode() for r in read)
+    assert all(r.payload == payload[r.page_id] for r in read if r.record_type == "response")
+
+
+def test_archives_of_no_pages(spark):
+    assert web_archive.archived_pages(spark.createDataFrame([], "page_id bigint, url string, html string")).count() == 0
 
 
-def test_stored_members_of_a_zip64_file():
+@pytest.mark.parametrize("largest", [zipfile.ZIP64_LIMIT, 3])
+def test_stored_members_of_a_zip64_file(monkeypatch, largest):
+    """With a limit of 3, sizes, places and the directory itself stand in ZIP64 records."""
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", largest)
     out = io.BytesIO()
     with zipfile.ZipFile(out, "w") as z:
         with z.open("a", "w", force_zip64=True) as member:
             member.write(b"first")
         z.writestr("b", b"second")
         z.writestr("packed", b"x" * 99, compress_type=zipfile.ZIP_DEFLATED)
+    assert (b"PK\x06\x06" in out.getvalue()) == (largest == 3)
     places = web_archive.stored_members(pa.BufferReader(out.getvalue()))
     assert {k: out.getvalue()[o:o + n] for k, (o, n) in places.items()} == {"a": b"first", "b": b"second"}
 
@@ -214,6 +277,9 @@ def test_chain_learns_insults_from_labels(spark, nothing):
     found = toxicity.toxic_documents(docs, labels).select("row.doc_id", "toxic").where("doc_id >= 200").collect()
     assert all(r.toxic == (r.doc_id % 5 == 0) for r in found)
     assert toxicity.without_toxic(docs, labels.limit(0)).count() == 300
+    doubted = labels.union(labels.select("doc_id", "quality", F.lit(0)))  # each insult is also labelled harmless
+    again = toxicity.toxic_documents(docs, doubted).select("row.doc_id", "toxic").where("doc_id >= 200").collect()
+    assert {r.doc_id for r in again if r.toxic} == {r.doc_id for r in found if r.toxic}
     assert toxicity.toxic_documents(nothing, labels).count() == 0
 
 
