@@ -34,6 +34,19 @@ def test_overlaps(tables):
     assert matching.skill_overlap(resumes.where("resume_id = 3"), postings, dictionary).count() == 0
 
 
+def test_overlap_blocks_are_bounded_and_stay_off_the_driver(spark):
+    """Blocks of one row would make 1,600 tasks, and a broadcast of all their copies."""
+    names = [f"s{i}" for i in range(40)]
+    postings = spark.createDataFrame([(i, "j", None, None, None, None, n, None, None, None, None) for i, n in enumerate(names)],
+                                     schemas.JOB_POSTINGS)
+    resumes = spark.createDataFrame([(i, n, None, None, None) for i, n in enumerate(names)], schemas.CANDIDATE_RESUMES)
+    dictionary = spark.createDataFrame([(n, n, i) for i, n in enumerate(names)], "term string, skill string, ord int")
+    found = matching.skill_overlap(resumes, postings, dictionary, block_size=1, max_blocks=3)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan and "RepartitionByExpression [r_block" in plan and ", 9" in plan
+    assert sorted((r.resume_id, r.job_id) for r in found.collect()) == [(i, i) for i in range(40)]
+
+
 def test_overlaps_of_more_skills_than_one_mask_holds(spark):
     names = [f"s{i:03}" for i in range(150)]
     dictionary = spark.createDataFrame([(n, n, i) for i, n in enumerate(names)], "term string, skill string, ord int")
