@@ -258,6 +258,18 @@ def test_language_model_totals_of_many_words():
     assert language_model.log_totals(context, target, np.log(share), share) == pytest.approx(exact, abs=0.05)
 
 
+def test_language_model_totals_change_smoothly_with_the_vocabulary():
+    """Totals of vocabularies that differ by one rare word differ by no more than that word."""
+    rng, n = np.random.default_rng(3), language_model.FREQUENT + 1 + language_model.ENDINGS
+    context, target = (rng.normal(0, 0.5, (k, 8)).astype(np.float32) for k in (50, n + 2_001))
+    share = np.full(n + 2_001, 1e-4)
+    fewer, more = (language_model.log_totals(context, target[:k], np.log(share[:k]), share[:k]) for k in (n + 2_000, n + 2_001))
+    assert np.abs(more - fewer).max() < 0.01
+    for k in (1, n, n + 1):  # without words outside the dense table, and with one
+        exact = np.log(np.exp(context @ target[:k].T + np.log(share[:k])).sum(axis=1))
+        assert language_model.log_totals(context, target[:k], np.log(share[:k]), share[:k]) == pytest.approx(exact, abs=1e-4)
+
+
 def test_repeated_passages_match_all_windows(documents, nothing, texts):
     data, length = {i: (t or "").encode() for i, t in texts.items()}, 60
     seen = Counter(b[p:p + length] for b in data.values() for p in range(len(b) - length + 1))
