@@ -62,6 +62,8 @@ def test_alerts_are_neither_lost_nor_repeated_across_restarts(spark):
         found = feed.read_sink(spark, f"{run}/sink", ["resume_id", "posting_key"], alerts.ALERTS_SCHEMA)
         got = {(r.resume_id, r.posting_key): (r.fetch_id, r.alerted_at, r.title, r.skills) for r in found.collect()}
         assert got == expected_alerts(FILES[:i])
+        current = alerts.read_alerts(spark, f"{run}/sink")
+        assert sorted(map(tuple, current.collect())) == sorted(map(tuple, found.collect()))
         written, before = spark.read.parquet(f"{run}/sink").count(), written
     # The alerts to q are written twice, as an earlier fetch of it came later; the last file adds none.
     assert written == len(got) + 2 and before == written
