@@ -185,6 +185,16 @@ def test_blocked_cosines_do_not_depend_on_block_size(spark, sf001):
     assert len(one) == len(many) and all(same_value(a, b) for a, b in zip(one, many))
 
 
+def test_vectors_are_not_copied_to_every_opposite_block(spark):
+    """Made-up documents; with one per block, copies would be made of every document for each of the other side."""
+    columns = "{} bigint, terms array<string>, weights array<double>, skills array<string>"
+    r, p = (spark.createDataFrame([(i, ["a"], [1.0], ["s"]) for i in range(4)], columns.format(key)) for key in ("resume_id", "job_id"))
+    for found in (blocks.blocked_cosines(r.drop("skills"), p.drop("skills"), 4, 4, block_size=1),
+                  blocks.blocked_candidates(r, p, 4, 4, 1, (0.5, 0.5), block_size=1)):
+        assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+        assert {row.resume_id for row in found.collect()} == set(range(4))
+
+
 def test_block_selection_keeps_near_ties_and_zero_fill():
     job_ids = np.array([5, 4, 3, 2, 1])
     for k in (1, 3):
