@@ -234,3 +234,32 @@ def test_bounded_search_finds_the_best_pairs_and_scores_few(spark):
         assert sorted(zip(-own.score.round(9), own.job_id))[:top_n] == sorted(scores)[:top_n]
     per_block = found[found.resume_id > 2].drop_duplicates(["resume_id", "scored"])
     assert per_block.scored.sum() < 0.5 * 22 * 600
+
+
+def test_search_hands_few_pairs_of_blocks_to_tasks(spark):
+    """Tables are said to be large here; blocks of a fixed small size would meet in 24,000 pairs."""
+    columns = "{} bigint, terms array<string>, weights array<double>, skills array<string>"
+    r, p = (spark.createDataFrame([(i, ["a"], [1.0], ["s"]) for i in range(4)], columns.format(key)) for key in ("resume_id", "job_id"))
+    found = blocks.blocked_candidates(r, p, 100_000, 1_000_000, 1, (0.5, 0.5))
+    numbers = re.findall(r"pmod\(xxhash64\(.*?\), (\d+)\)", found._jdf.queryExecution().optimizedPlan().toString())
+    assert len(numbers) == 2 and int(numbers[0]) * int(numbers[1]) < 1_000
+    assert {row.resume_id for row in found.collect()} == set(range(4))
+
+
+def test_search_tells_apart_postings_with_the_same_skills(spark):
+    """Made-up documents: 3,000 postings share one skill set, so only their texts decide; some are copies."""
+    rng = np.random.default_rng(5)
+    vectors = rng.random((3_000, 6))
+    vectors[100:200] = vectors[:100]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    terms, columns = [f"t{k}" for k in range(6)], "{} bigint, terms array<string>, weights array<double>, skills array<string>"
+    postings = [(i, terms, v.tolist(), ["a", "b"]) for i, v in enumerate(vectors)]
+    resumes = [(i, terms, v.tolist(), ["a", "b"][:1 + i % 2]) for i, v in enumerate(vectors[:40])]
+    found = blocks.blocked_candidates(spark.createDataFrame(resumes, columns.format("resume_id")),
+                                      spark.createDataFrame(postings, columns.format("job_id")), 40, 3_000, 3, (0.65, 0.35)).toPandas()
+    for i in range(40):
+        cosines = (vectors @ vectors[i]).round(9)
+        own = found[found.resume_id == i]
+        ranked = own.iloc[np.lexsort((own.job_id, -own.text_similarity_score.round(9)))][:3]
+        assert ranked.job_id.tolist() == np.lexsort((np.arange(3_000), -cosines))[:3].tolist()
+        assert (ranked.skill_overlap_score == (1.0 if i % 2 else 0.5)).all()
