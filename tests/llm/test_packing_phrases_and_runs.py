@@ -52,6 +52,20 @@ def test_packing_puts_each_token_into_one_sequence(spark, odd_texts):
     assert [p.length for p in order] == sorted((p.length for p in pieces), reverse=True)
 
 
+def test_words_before_stops_and_with_capitals_are_tokenised_once():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    with open(TOKENIZER, encoding="utf-8") as file:
+        words = packing.WordIds(file.read())
+    texts = ["Some words. SOME words, some WORDS", "words... H\u0331.a \u0130. <|startoftext|>.", "T\u0308 t\u0308 a.b!?c"]
+    ids, _ = words.ids(pa.array(texts), 1)
+    library = Tokenizer.from_file(TOKENIZER)
+    assert ids.tolist() == [i for t in texts for i in [*library.encode(t, add_special_tokens=False).ids, 1]]
+    kept = words.units.to_pylist()
+    assert kept.count("some") == kept.count("words") == 1 and not {"Some", "SOME", "words.", "words,"} & set(kept)
+
+
 def test_packing_of_nothing_and_wrong_lengths(spark):
     assert packing.pack_documents(table(spark, []), TOKENIZER).count() == 0
     with pytest.raises(ValueError):
