@@ -169,3 +169,12 @@ def test_runs_equal_a_plain_search(spark):
         assert got.runs_sha256 == hashlib.sha256("".join(f"{s},{n},{q}\n" for s, n, q in want).encode()).hexdigest()
         assert got.collapsed_sha256 == hashlib.sha256(kept.encode()).hexdigest()
     assert periodic_runs.periodic_runs(table(spark, [])).count() == 0
+
+
+def test_mined_phrases_have_short_numbers():
+    """What is shuffled for each phrase has two bytes of zeros; shards stay apart. The text is made up."""
+    import pyarrow as pa
+
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 8, "text": ["one two three"] * 8, "shard": pa.array(range(8), pa.int32())})
+    found = next(collocations._mining(1, None)(iter([batch]))).column("phrase").to_numpy()
+    assert len(np.unique(found)) == 24 and not (found & 0xFFFF).any()
