@@ -249,6 +249,15 @@ def test_language_model_tells_less_frequent_words_apart_by_context(spark):
     assert right.score > wrong.score + 0.5
 
 
+def test_language_model_fits_stay_finite_at_extreme_scores():
+    """Vectors so long that exponentials overflow: certain pairs count as certain, without a warning."""
+    sides = np.array([[300.0, 0.0], [-300.0, 0.0]], dtype=np.float32)
+    with np.errstate(over="raise", invalid="raise"):
+        found = language_model.fit_vectors(sides, np.zeros(2, np.float32), np.array([0, 1]), np.ones((1, 2), np.float32),
+                                           np.array([0]), np.array([0]), np.array([20.0], np.float32))
+    assert np.isfinite(found).all() and found[0, 0] > 0
+
+
 def test_language_model_totals_of_many_words():
     rng, n = np.random.default_rng(3), 20_000
     share = rng.pareto(1.0, n) + 0.1
