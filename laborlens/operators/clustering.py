@@ -314,12 +314,14 @@ def skill_projection(incidence: DataFrame, matrix: DataFrame, dims: int = 2, dir
     if size:
         top *= np.where(top[np.abs(top).argmax(axis=0), range(dims)] < 0, -1.0, 1.0)
 
-    def coordinates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = [(skill, *y) for skill, _, _, y in projected(batches, scale[:, None] * top)]
-        yield pd.DataFrame(found, columns=columns)
-
-    columns = ["skill", *[f"pc{j + 1}" for j in range(dims)]]
-    return rows.mapInPandas(coordinates, ", ".join(["skill string", *[f"{c} double" for c in columns[1:]]]))
+    loads = scale[:, None] * top
+    centre = mean @ loads
+    per_feature = rows.sparkSession.createDataFrame(
+        [(name, own.tolist()) for name, own in zip(names, loads)], "features string, loads array<double>")
+    cells = rows.select("skill", F.explode_outer(F.arrays_zip("features", "shares")).alias("c")).select("skill", "c.*")
+    return cells.join(per_feature, "features", "left").groupBy("skill").agg(*[
+        (F.coalesce(F.sum(F.col("shares") * F.col("loads")[j]), F.lit(0.0)) - float(centre[j])).alias(f"pc{j + 1}")
+        for j in range(dims)])
 
 
 def cluster_members(clusters: DataFrame) -> DataFrame:
