@@ -263,3 +263,26 @@ def test_search_tells_apart_postings_with_the_same_skills(spark):
         ranked = own.iloc[np.lexsort((own.job_id, -own.text_similarity_score.round(9)))][:3]
         assert ranked.job_id.tolist() == np.lexsort((np.arange(3_000), -cosines))[:3].tolist()
         assert (ranked.skill_overlap_score == (1.0 if i % 2 else 0.5)).all()
+
+
+def test_search_looks_at_resumes_with_different_skills_together(monkeypatch):
+    """Made-up documents: nearly every resume has skills of its own, yet few steps find the best postings."""
+    rng, calls, cosines = np.random.default_rng(6), [], blocks._cosines
+
+    def block(n):
+        weights, has = rng.random((n, 8)), rng.random((n, 30)) < 0.3
+        weights /= np.linalg.norm(weights, axis=1, keepdims=True)
+        n_skills = has.sum(axis=1)
+        docs = blocks.Block(np.arange(n), np.full(n, 8), np.tile(np.arange(8), n), weights.ravel(), n_skills,
+                            np.nonzero(has)[1], n_skills, 8, 30)
+        return docs, weights, has.astype(int)
+
+    (r, r_weights, r_has), (p, p_weights, p_has) = block(400), block(500)
+    assert len(r.sets.size) > 390
+    monkeypatch.setattr(blocks, "_cosines", lambda *args: calls.append(1) or cosines(*args))
+    best = np.full((400, 3), -1.0)
+    blocks.score_block(r, p, best, 3, (0.65, 0.35), 64)
+    common = r_has @ p_has.T
+    score = 0.65 * common / np.maximum(r_has.sum(axis=1)[:, None] + p_has.sum(axis=1) - common, 1) + 0.35 * r_weights @ p_weights.T
+    assert np.allclose(np.sort(best, axis=1), np.sort(score, axis=1)[:, -3:], atol=1e-12)
+    assert len(calls) < 100
